@@ -108,7 +108,7 @@ def _days_of(df: DataFrame | None, ts: str) -> DataFrame | None:
     return df.select(F.to_date(ts).alias("activity_date")).filter(F.col("activity_date").isNotNull())
 
 
-ALL_OUTPUTS = ("session_summary", "user_first_stages", "daily_activity", "daily_kpis")
+ALL_OUTPUTS = ("session_summary", "user_first_stages", "daily_activity", "daily_kpis", "anomaly_alerts")
 
 
 def fold_batch(
@@ -166,7 +166,7 @@ def fold_batch(
         merged("user_first_stages", stages)
     if "session_summary" in outputs:
         merged("session_summary", sessions.session_summary(part.sessionized))
-    if "daily_activity" not in outputs and "daily_kpis" not in outputs:
+    if not {"daily_activity", "daily_kpis", "anomaly_alerts"} & set(outputs):
         state.record(version, loaded_upto)
         affected.unpersist()
         return version
@@ -197,8 +197,13 @@ def fold_batch(
     fresh_daily = metrics.daily_activity(
         sessionized.join(event_days, F.to_date("event_datetime") == event_days.activity_date, "left_semi")
     )
-    if "daily_activity" in outputs:
-        _merge_days(state, "daily_activity", version, previous, event_days, fresh_daily)
+    if "daily_activity" in outputs or "anomaly_alerts" in outputs:
+        daily = _merge_days(state, "daily_activity", version, previous, event_days, fresh_daily)
+        if "anomaly_alerts" in outputs:
+            # Baselines reach seven rows back, so alerts are rederived from the whole
+            # day table (one row per day) on every batch; late rows can add or withdraw them.
+            flags = metrics.daily_anomaly_flags(metrics.daily_baselines(daily))
+            state.write("anomaly_alerts", version, metrics.anomaly_alerts(flags))
     fresh_kpis = metrics.daily_kpis(
         on_days(users, F.coalesce(F.to_date("signup_datetime"), F.col("signup_date"))),
         on_days(sessionized, F.to_date("event_datetime")),
