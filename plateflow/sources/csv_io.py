@@ -54,7 +54,9 @@ def load_csv_table(
     table, the number of records read and the number of malformed ones.
     """
     df = load_csv(spark, path, schema)
-    bad = write_table(df.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT), malformed_path)
+    # The side table keeps the raw text next to whatever fields did parse; selecting
+    # only the raw-text column of an unparsed CSV scan is not allowed.
+    bad = write_table(df.filter(F.col(CORRUPT).isNotNull()), malformed_path)
     good = df.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     return good, bad, df.count(), bad.count()
 
