@@ -21,7 +21,10 @@ CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    # An unquoted empty field takes the parser's null marker and reads as NULL; a
+    # quoted empty field ("") takes emptyValue. The marker is a control character
+    # that never occurs in the data, so "" is not mistaken for NULL.
+    "nullValue": "\u0001",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
