@@ -8,10 +8,10 @@ midnight.
 
 Scale: a plain ``Window.partitionBy(user)`` puts every event of a user in one
 task, and a single automated account can hold a large share of all events.
-:func:`sessionize` therefore orders events inside ``(user, hour)`` chunks and
-stitches the chunks with a small per-chunk table (one row per user-hour), so a
-heavy user is spread over as many tasks as it has active hours. The result is
-identical to the single-window definition.
+:func:`sessionize` therefore orders events only inside ``(user, half-hour)``
+chunks and numbers sessions on a small per-chunk table (one row per active
+user and half hour), so a heavy user is spread over as many tasks as it has
+active half hours. The result is identical to the single-window definition.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions import mean_of_counts, round_ratio, seconds_between
+from plateflow.functions import idiv, mean_of_counts, seconds_between
 
 SESSION_COLUMNS = [
     "event_id", "user_id", "event_type", "event_datetime", "prev_event_dt",
@@ -38,55 +38,50 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
     Input: events with a non-NULL ``ts``, ``user_id`` and ``event_id``.
     ``session_no`` counts session starts per user from 1; the generated id is
     ``<user_id>_<session_no>``. One output row per input event.
+
+    Events are cut into wall-clock chunks shorter than the gap (half hours for
+    the default 30 minutes). Two events of one chunk are always closer than
+    the gap, so a session can only start at the first event of a chunk. A
+    small table with one row per (user, chunk) decides which chunks start a
+    session and numbers them with a running sum; the events only need a
+    window inside their own chunk for the previous timestamp.
     """
+    chunk_minutes = _chunk_minutes(gap_minutes)
     t = F.col(ts)
-    # Hours since 1970 on the wall clock; no time zone is involved.
-    events = timed_events.withColumn("_chunk", F.unix_date(F.to_date(t)) * 24 + F.hour(t))
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(ts, "event_id")
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    local_prev = F.lag(t).over(in_chunk)
-    local_new = (local_prev.isNotNull() & _gap_starts_session(local_prev, t, gap_minutes)).cast("int")
-    events = events.withColumn("_local_prev", local_prev).withColumn("_local_new", local_new)
-    events = events.withColumn("_local_run", F.sum("_local_new").over(running))
+    # Chunks since 1970 on the wall clock; no time zone is involved.
+    per_day = 1440 // chunk_minutes
+    chunk = F.unix_date(F.to_date(t)) * per_day + idiv(F.hour(t) * 60 + F.minute(t), chunk_minutes)
+    events = timed_events.withColumn("_chunk", chunk)
 
     chunks = events.groupBy("user_id", "_chunk").agg(
-        F.min(t).alias("_first_ts"),
-        F.max(t).alias("_last_ts"),
-        F.sum("_local_new").alias("_n_local_new"),
+        F.min(t).alias("_first_ts"), F.max(t).alias("_last_ts")
     )
     by_user = Window.partitionBy("user_id").orderBy("_chunk")
-    prev_last = F.lag("_last_ts").over(by_user)
     chunks = (
-        chunks.withColumn("_prev_last", prev_last)
+        chunks.withColumn("_prev_last", F.lag("_last_ts").over(by_user))
         .withColumn(
-            "_first_new",
+            "_starts",
             _gap_starts_session(F.col("_prev_last"), F.col("_first_ts"), gap_minutes).cast("int"),
         )
-        .withColumn("_starts", F.col("_first_new") + F.col("_n_local_new"))
         .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_starts").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
+            "_session_no",
+            F.sum("_starts").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        .select("user_id", "_chunk", "_prev_last", "_first_new", "_offset")
+        .select("user_id", "_chunk", "_prev_last", "_starts", "_session_no")
     )
 
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(ts, "event_id")
+    events = events.withColumn("_local_prev", F.lag(t).over(in_chunk))
     joined = events.join(chunks, on=["user_id", "_chunk"], how="inner")
-    is_first_in_chunk = F.col("_local_prev").isNull()
-    session_no = (F.col("_offset") + F.col("_first_new") + F.col("_local_run")).cast("long")
+    first_in_chunk = F.col("_local_prev").isNull()
+    session_no = F.col("_session_no").cast("long")
     return joined.select(
         "event_id",
         "user_id",
         "event_type",
         t.alias("event_datetime"),
-        F.when(is_first_in_chunk, F.col("_prev_last")).otherwise(F.col("_local_prev")).alias(
-            "prev_event_dt"
-        ),
-        F.when(is_first_in_chunk, F.col("_first_new")).otherwise(F.col("_local_new"))
-        .cast("int")
-        .alias("is_new_session"),
+        F.when(first_in_chunk, F.col("_prev_last")).otherwise(F.col("_local_prev")).alias("prev_event_dt"),
+        F.when(first_in_chunk, F.col("_starts")).otherwise(F.lit(0)).cast("int").alias("is_new_session"),
         session_no.alias("session_no"),
         F.concat(F.col("user_id").cast("string"), F.lit("_"), session_no.cast("string")).alias(
             "session_id_generated"
@@ -94,6 +89,14 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
     )
 
 
+def _chunk_minutes(gap_minutes: int) -> int:
+    """Largest divisor of a day (in minutes) not above ``gap_minutes``, so chunks never span a gap."""
+    for m in range(max(1, min(gap_minutes, 1440)), 0, -1):
+        if 1440 % m == 0:
+            return m
+    return 1
+
+
 def sessionize_by_window(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_datetime") -> DataFrame:
     """The textbook definition with one window per user; used to check :func:`sessionize`."""
     t = F.col(ts)
