@@ -41,7 +41,7 @@ def keep_first_loaded(df: DataFrame, key: str, order_col: str = LOADED_AT) -> Da
     """One row per non-NULL ``key``: the row with the smallest ``order_col``.
 
     Rows equal in key and ``order_col`` are copies, so the choice is determined.
-    Implemented as a hash aggregation with a partial (map-side) step.
+    An aggregation with a partial (map-side) step, not a window over the key.
     """
     others = [c for c in df.columns if c not in (key, order_col)]
     first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_first")
@@ -257,6 +257,14 @@ def invalid_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def enforce_schema(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Splits raw rows into those meeting every column rule and the rejects with their reasons."""
+    checked = df.withColumn("_reasons", rule_violations(df, spec))
+    valid = checked.filter(F.col("_reasons").isNull()).drop("_reasons")
+    rejected = checked.filter(F.col("_reasons").isNotNull()).withColumnRenamed("_reasons", "reasons")
+    return valid, rejected
+
+
 def validate_rows(app_users: DataFrame, app_events: DataFrame, food_orders: DataFrame) -> DataFrame:
     """Every raw user, event and order row that breaks a column rule, with the rules it breaks."""
     return (

@@ -21,7 +21,6 @@ from plateflow.functions import (
     NORMAL,
     anomaly_flag,
     cents,
-    mean_of_counts,
     pct,
     round_ratio,
     to_scaled_decimal,

@@ -148,3 +148,8 @@ def session_id_checks(events_with_sessions: DataFrame, column: str = "session_id
         [], ["events_total", "events_session_id_null_count", "distinct_generated_sessions"],
         "check_name", "value",
     )
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows under a total ordering; ``order_by`` must end with a unique key."""
+    return df.orderBy(*order_by).limit(n)

@@ -114,13 +114,17 @@ ALL_OUTPUTS = ("session_summary", "user_first_stages", "daily_activity", "daily_
 def fold_batch(
     state: StateFolder, version: str, new_rows: dict[str, DataFrame], restaurants: DataFrame,
     loaded_upto=None, outputs: tuple[str, ...] = ALL_OUTPUTS,
+    history: dict[str, DataFrame] | None = None,
 ) -> str:
     """Folds one batch of raw rows into the state and records ``version``.
 
     ``new_rows`` maps landing table names (app_users, app_events, food_orders)
     to the batch's raw rows; missing tables mean no new rows. ``outputs``
     names the maintained result tables; clean users, clean orders and
-    sessionized events are kept as their inputs.
+    sessionized events are kept as their inputs. ``history`` gives every raw
+    row landed so far (including this batch) when the source keeps them, as a
+    landing folder does; without it the batch is appended to the state's own
+    landed store, as a stream requires.
     """
     spark = state.spark
     previous = state.latest()
@@ -128,14 +132,16 @@ def fold_batch(
         # Already folded in: a repeated batch changes nothing.
         return previous
     batch = {name: new_rows[name] for name in LANDED if name in new_rows}
-    for name, rows in batch.items():
-        state.land(name, version, rows)
+    if history is None:
+        for name, rows in batch.items():
+            state.land(name, version, rows)
+        history = {name: state.landed(name).drop("batch") for name in LANDED}
     affected = _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint")
     affected = affected.cache()
 
     # Recompute the affected users from all their landed rows.
     landed = {
-        name: state.landed(name).join(affected, on="user_id", how="left_semi").drop("batch")
+        name: history[name].join(affected, on="user_id", how="left_semi")
         for name in LANDED
     }
     part = Clickstream.from_frames(
@@ -240,19 +246,24 @@ def refresh_daily(
 ) -> DataFrame:
     """Nightly run: folds rows with ``loaded_at`` from the last run's bound up to ``loaded_before``.
 
-    Returns the maintained ``daily_kpis`` table. Rerunning a run (finished or
-    stopped midway) with the same bound changes nothing further.
+    The landing folder keeps every row with its ``loaded_at``, so only the
+    rows loaded since the last completed run are new; the affected users'
+    earlier rows are read from the same folder. Returns the maintained
+    ``daily_kpis`` table. Rerunning a run (finished or stopped midway) with the
+    same bound changes nothing further.
     """
     state = StateFolder(spark, state_folder)
     since = state.loaded_upto()
     bound = F.lit(loaded_before).cast("timestamp_ntz")
-    new_rows = {}
+    new_rows, history = {}, {}
     for name in LANDED:
-        cond = F.col("loaded_at") < bound
+        landed = raw[name].filter(F.col("loaded_at") < bound)
+        history[name] = landed
         if since is not None:
-            cond = cond & (F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
-        new_rows[name] = raw[name].filter(cond)
-    fold_batch(state, version, new_rows, restaurants, loaded_upto=loaded_before, outputs=outputs)
+            landed = landed.filter(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+        new_rows[name] = landed
+    fold_batch(state, version, new_rows, restaurants, loaded_upto=loaded_before, outputs=outputs,
+               history=history)
     return state.table("daily_kpis")
 
 

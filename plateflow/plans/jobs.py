@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators import funnel, ingest, insights, metrics, quality, segments
+from plateflow.operators import ingest, insights, metrics, quality
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.raw import RawTables
 from plateflow.sources.store import join_path, read_table, write_table

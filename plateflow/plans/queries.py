@@ -10,7 +10,6 @@ data, never from the wall clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plateflow.operators import cohorts, funnel, ingest, insights, maintenance, metrics, quality, segments, sessions
 from plateflow.plans import jobs
