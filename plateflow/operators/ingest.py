@@ -21,6 +21,9 @@ from plateflow.sources.schemas import EVENTS_SPEC, ORDERS_SPEC, USERS_SPEC, Tabl
 
 LOADED_AT = "loaded_at"
 
+# Largest number of identical dropped rows one task expands at a time.
+COPY_BLOCK = 100_000
+
 CLEAN_USER_COLUMNS = [
     "user_id", "signup_date", "signup_time", "device", "acquisition_channel", "age",
     "gender", "city", "churn_7d", "first_order_date", "first_order_time",
@@ -82,10 +85,19 @@ def repeated_rows(df: DataFrame, key: str, order_col: str = LOADED_AT) -> DataFr
     )
     is_kept_version = same_content & _same(F.col(order_col), F.col(f"_k_{order_col}"))
     dropped_copies = F.when(is_kept_version, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    # Expand counts back to rows in two steps: first into blocks of at most
+    # COPY_BLOCK rows, spread over tasks by a shuffle of the (small) block rows,
+    # then into single rows, so a version with millions of copies is not
+    # expanded by one task.
+    dropped = F.col("_dropped")
+    blocks = F.sequence(F.lit(0), ((dropped - 1) / F.lit(COPY_BLOCK)).cast("int"))
     return (
         joined.withColumn("_dropped", dropped_copies)
-        .filter(F.col("_dropped") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_dropped").cast("int"))))
+        .filter(dropped > 0)
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("_in_block", F.least(F.lit(COPY_BLOCK), dropped - F.col("_block") * COPY_BLOCK))
+        .repartition(key, "_block")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_in_block").cast("int"))))
         .select(
             *cols,
             F.col(f"_k_{order_col}").alias(f"kept_{order_col}"),

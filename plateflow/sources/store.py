@@ -19,14 +19,16 @@ def join_path(*parts: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    When the session names none, the SQL warehouse folder (the session's own
+    table storage, ``spark.sql.warehouse.dir``) is used instead.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "plateflow_shared")
     return folder
 
 
