@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -254,19 +254,24 @@ def refresh_daily(
     """
     state = StateFolder(spark, state_folder)
     since = state.loaded_upto()
-    bound = F.lit(loaded_before).cast("timestamp_ntz")
+    bound = _wall_clock(loaded_before)
     new_rows, history = {}, {}
     for name in LANDED:
         landed = raw[name].filter(F.col("loaded_at") < bound)
         history[name] = landed
         if since is not None:
-            landed = landed.filter(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+            landed = landed.filter(F.col("loaded_at") >= _wall_clock(since))
         new_rows[name] = landed
     fold_batch(state, version, new_rows, restaurants, loaded_upto=loaded_before, outputs=outputs,
                history=history)
     return state.table("daily_kpis")
 
 
+def _wall_clock(value) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, built from text so no time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def current(spark: SparkSession, state_folder: str, name: str) -> DataFrame | None:
     """The latest recorded version of a maintained table."""
     return StateFolder(spark, state_folder).table(name)
