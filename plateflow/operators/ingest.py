@@ -76,7 +76,9 @@ def repeated_rows(df: DataFrame, key: str, order_col: str = LOADED_AT) -> DataFr
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    kept = keep_first_loaded(df, key, order_col)
+    # The kept row is the earliest distinct version, so it is found among the
+    # (already collapsed) versions instead of shuffling every raw row again.
+    kept = keep_first_loaded(versions.drop("_copies"), key, order_col)
     kept = kept.select(key, *[F.col(c).alias(f"_k_{c}") for c in cols if c != key])
     joined = versions.join(kept, on=key, how="inner")
     content = [c for c in cols if c not in (key, order_col)]

@@ -320,8 +320,9 @@ def anomaly_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and device baselines and flags, stored; returns one alert per anomalous day."""
     landing = _out(spark, folder, "landing")
     jobs.ingest_landing_job(spark, folder, landing)
-    stages = _out(spark, folder, "stages")
-    return jobs.anomaly_alert_job(spark, landing, stages)
+    # A folder of its own: no earlier stage output is picked up, so every table
+    # here is derived from the landing tables just written.
+    return jobs.anomaly_alert_job(spark, landing, _out(spark, folder, "alert_stage"))
 
 
 def alerts_25pct_drop(spark: SparkSession, folder: str) -> DataFrame:
