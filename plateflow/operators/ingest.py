@@ -24,21 +24,6 @@ LOADED_AT = "loaded_at"
 # Largest number of identical dropped rows one task expands at a time.
 COPY_BLOCK = 100_000
 
-CLEAN_USER_COLUMNS = [
-    "user_id", "signup_date", "signup_time", "device", "acquisition_channel", "age",
-    "gender", "city", "churn_7d", "first_order_date", "first_order_time",
-    "signup_datetime", "first_order_datetime",
-]
-CLEAN_EVENT_COLUMNS = [
-    "event_id", "user_id", "event_type", "event_date", "event_time", "session_id",
-    "restaurant_id", "product_price", "quantity", "event_datetime",
-]
-CLEAN_ORDER_COLUMNS = [
-    "order_id", "user_id", "order_date", "order_time", "restaurant_id", "order_value",
-    "payment_method", "items_count", "delivery_time_min", "success", "order_datetime",
-]
-LABEL_COLUMNS = ("device", "acquisition_channel", "gender", "city")
-
 
 def keep_first_loaded(df: DataFrame, key: str, order_col: str = LOADED_AT) -> DataFrame:
     """One row per non-NULL ``key``: the row with the smallest ``order_col``.

@@ -11,8 +11,6 @@ day), never over events or users, so their size is bounded by the calendar.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -149,10 +147,6 @@ def segment_event_alerts(
 
 # --- KPI table ----------------------------------------------------------------------
 
-KPI_COLUMNS = [
-    "activity_date", "signups", "active_users", "total_events", "sessions", "orders", "revenue",
-    "avg_order_value", "pct_checkout_to_payment", "pct_browse_to_view", "churn_7d_pct",
-]
 BASELINE_METRICS = [
     "signups", "active_users", "total_events", "sessions", "orders", "revenue",
     "avg_order_value", "pct_browse_to_view",
@@ -279,7 +273,3 @@ def approx_daily_active_users(sessionized: DataFrame, rsd: float = 0.01) -> Data
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users"),
         F.approx_count_distinct("session_id_generated", rsd).cast("double").alias("approx_sessions"),
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -18,13 +18,6 @@ from plateflow.operators.funnel import RATE_STEPS, funnel_counts
 
 DIMENSIONS = ("device", "acquisition_channel", "gender", "city", "age_group")
 
-SEGMENT_COLUMNS = [
-    "user_id", "signup_datetime", "t_first_payment_canonical", "t_browse", "t_view",
-    "t_addcart", "t_checkout", "t_payment", "device", "acquisition_channel", "gender",
-    "city", "age_group",
-]
-
-
 def age_group(age: Column) -> Column:
     """Inclusive age bands; NULL or under 18 is ``unknown``."""
     return (

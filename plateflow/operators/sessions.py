@@ -21,12 +21,6 @@ from pyspark.sql import functions as F
 
 from plateflow.functions import idiv, mean_of_counts, seconds_between
 
-SESSION_COLUMNS = [
-    "event_id", "user_id", "event_type", "event_datetime", "prev_event_dt",
-    "is_new_session", "session_no", "session_id_generated",
-]
-
-
 def _gap_starts_session(prev, ts, gap_minutes: int):
     """True when ``prev`` is NULL or the whole-minute gap exceeds ``gap_minutes``."""
     return prev.isNull() | (seconds_between(prev, ts) >= (gap_minutes + 1) * 60)

@@ -52,9 +52,6 @@ class Clickstream:
         self.__dict__.pop(name, None)
         return df
 
-    def has(self, name: str) -> bool:
-        return name in self._given
-
     def _get(self, name: str, build) -> DataFrame:
         return self._given[name] if name in self._given else build()
 

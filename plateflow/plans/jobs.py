@@ -22,9 +22,6 @@ from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.raw import RawTables
 from plateflow.sources.store import join_path, read_table, write_table
 
-LANDING_TABLES = ("app_users", "restaurants", "app_events", "food_orders")
-
-
 def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(df, join_path(folder, name))
 
