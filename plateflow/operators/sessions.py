@@ -215,3 +215,31 @@ def session_overview(events_with_ids: DataFrame) -> DataFrame:
         "total_sessions",
         mean_of_counts(F.col("total_events"), F.col("total_sessions")).alias("avg_events_per_session"),
     )
+
+
+def session_gap_sensitivity(sessionized: DataFrame, gaps_minutes: tuple[int, ...] = (5, 10, 15, 20, 30, 45, 60, 90, 120)) -> DataFrame:
+    """Sessions and events per session for several visit timeouts, in one pass.
+
+    Every event's gap to the user's previous event is already known
+    (``prev_event_dt``), whatever timeout cut the sessions. With a timeout of
+    ``g`` minutes a session starts at each user's first event and at each gap
+    of more than ``g`` whole minutes, so one aggregation over the gaps counts
+    the sessions for every timeout at once.
+    """
+    gap = seconds_between(F.col("prev_event_dt"), F.col("event_datetime"))
+    first = F.col("prev_event_dt").isNull()
+    counts = sessionized.agg(
+        F.count(F.lit(1)).alias("_events"),
+        *[
+            F.count_if(first | (gap >= (g + 1) * 60)).cast("long").alias(f"_g{g}")
+            for g in gaps_minutes
+        ],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(g).alias("gap_minutes"), F.col(f"_g{g}").alias("sessions")) for g in gaps_minutes
+    ])
+    return counts.select("_events", F.inline(rows)).select(
+        "gap_minutes",
+        "sessions",
+        mean_of_counts(F.col("_events"), F.col("sessions")).alias("avg_events_per_session"),
+    )

@@ -166,6 +166,11 @@ def top_users_by_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.top_users_by_sessions(_cs(spark, folder).sessionized)
 
 
+def session_gap_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and events per session for a range of visit timeouts, to choose the timeout."""
+    return sessions.session_gap_sensitivity(_cs(spark, folder).sessionized)
+
+
 def session_overview(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_overview(_cs(spark, folder).events_with_session_ids)
 

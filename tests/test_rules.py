@@ -235,3 +235,19 @@ def test_plans_stay_in_the_jvm(spark):
     rows = [("a", 1, "view_menu", ts("2025-01-01 10:00:00"))]
     plan = sessions.sessionize(events_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_gap_sensitivity_equals_sessionizing_with_each_gap(spark):
+    rng = random.Random(3)
+    rows, n = [], 0
+    for user in range(1, 8):
+        t = ts("2025-05-01 08:00:00")
+        for _ in range(rng.randint(1, 60)):
+            t = t + dt.timedelta(seconds=rng.choice([30, 299, 300, 359, 360, 900, 1859, 1860, 3700, 8000]))
+            rows.append((f"e{n:05d}", user, "x", t))
+            n += 1
+    df = events_df(spark, rows)
+    got = {r.gap_minutes: r.sessions for r in sessions.session_gap_sensitivity(sessions.sessionize(df), (5, 30, 60)).collect()}
+    for g in (5, 30, 60):
+        want = sessions.sessionize_by_window(df, gap_minutes=g).select("session_id_generated").distinct().count()
+        assert got[g] == want
