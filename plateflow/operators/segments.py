@@ -209,3 +209,38 @@ def approx_segment_reach(segments: DataFrame, dims=DIMENSIONS, rsd: float = 0.01
         reach("t_checkout").alias("approx_checkout"),
         reach("t_first_payment_canonical").alias("approx_payment"),
     )
+
+
+def restaurant_category_funnel(timed_events: DataFrame, clean_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per restaurant category: users who browsed, viewed a menu, added to cart and
+    started checkout at one of its restaurants, with successful orders and revenue.
+
+    Events and orders without a restaurant are left out. Events are reduced to
+    one row per (category, user) with stage flags before counting, so each
+    count is a plain sum and a heavy user adds one row per category.
+    """
+    cats = restaurants.select("restaurant_id", F.rtrim(F.lower("restaurant_category")).alias("category"))
+    stages = {"browsed": "browse_restaurant", "viewed": "view_menu", "added": "add_to_cart", "checked_out": "start_checkout"}
+    per_user = (
+        timed_events.filter(F.col("restaurant_id").isNotNull())
+        .join(cats, on="restaurant_id", how="inner")
+        .groupBy("category", "user_id")
+        .agg(*[F.max((F.col("event_type") == t).cast("int")).alias(f"_{n}") for n, t in stages.items()])
+    )
+    reach = per_user.groupBy("category").agg(
+        *[F.sum(f"_{n}").cast("long").alias(f"n_{n}") for n in stages]
+    )
+    paid = (
+        clean_orders.filter((F.col("success") == 1) & F.col("restaurant_id").isNotNull())
+        .join(cats, on="restaurant_id", how="inner")
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents(F.col("order_value"))).alias("_cents"))
+    )
+    out = reach.join(paid, on="category", how="full")
+    return out.select(
+        "category",
+        *[F.coalesce(F.col(f"n_{n}"), F.lit(0)).cast("long").alias(f"n_{n}") for n in stages],
+        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
+        to_scaled_decimal(F.coalesce(F.col("_cents"), F.lit(0)), 2).cast(DecimalType(20, 2)).alias("revenue"),
+        pct(F.coalesce(F.col("n_viewed"), F.lit(0)), F.coalesce(F.col("n_browsed"), F.lit(0))).alias("pct_browse_to_view"),
+    )

@@ -293,6 +293,12 @@ def age_channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return segments.age_channel_funnel(_cs(spark, folder).user_segments)
 
 
+def restaurant_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel reach, successful orders and revenue per restaurant category."""
+    cs = _cs(spark, folder)
+    return segments.restaurant_category_funnel(cs.timed_events, cs.clean_orders, cs.restaurants)
+
+
 def approx_segment_reach(spark: SparkSession, folder: str) -> DataFrame:
     return segments.approx_segment_reach(_cs(spark, folder).user_segments)
 

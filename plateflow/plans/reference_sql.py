@@ -570,6 +570,29 @@ SELECT 'anomaly' AS category,
 FROM kpi_deviations WHERE deviation_pct IS NOT NULL ORDER BY abs(deviation_pct) DESC, activity_date, metric LIMIT 1
 """
 
+RESTAURANT_CATEGORY_FUNNEL_SQL = _WITH + """
+, cats AS (SELECT restaurant_id, rtrim(lower(restaurant_category)) AS category FROM restaurants)
+, r AS (
+  SELECT c.category,
+         count(DISTINCT t.user_id) FILTER (WHERE t.event_type = 'browse_restaurant') AS n_browsed,
+         count(DISTINCT t.user_id) FILTER (WHERE t.event_type = 'view_menu') AS n_viewed,
+         count(DISTINCT t.user_id) FILTER (WHERE t.event_type = 'add_to_cart') AS n_added,
+         count(DISTINCT t.user_id) FILTER (WHERE t.event_type = 'start_checkout') AS n_checked_out
+  FROM timed t JOIN cats c USING (restaurant_id) GROUP BY 1
+)
+, o AS (
+  SELECT c.category, count(*) AS orders, sum(CAST(round(o.order_value * 100) AS BIGINT)) AS cents
+  FROM clean_orders o JOIN cats c USING (restaurant_id) WHERE o.success = 1 GROUP BY 1
+)
+SELECT coalesce(r.category, o.category) AS category, coalesce(n_browsed, 0) AS n_browsed,
+       coalesce(n_viewed, 0) AS n_viewed, coalesce(n_added, 0) AS n_added,
+       coalesce(n_checked_out, 0) AS n_checked_out, coalesce(orders, 0) AS orders,
+       coalesce(cents, 0) / 100.0 AS revenue,
+       """ + _pct("coalesce(n_viewed, 0)", "coalesce(n_browsed, 0)") + """ AS pct_browse_to_view
+FROM r FULL JOIN o USING (category)
+"""
+
+
 # --- checks on the raw tables ---------------------------------------------------------------
 
 UNMATCHED_ROWS_SQL = """
