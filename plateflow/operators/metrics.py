@@ -262,11 +262,12 @@ def segment_deviations(segments: DataFrame, clean_orders: DataFrame, dims=DIMENS
     )
 
 
-def approx_daily_active_users(sessionized: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(sessionized: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact events and HyperLogLog++ estimates of users and sessions per day.
 
     Sketch state per day is fixed-size, so the aggregation never holds the
-    distinct values themselves; ``rsd`` is the relative standard deviation.
+    distinct values themselves; ``rsd`` is the relative standard deviation
+    (0.005 keeps a 5% bound at ten standard deviations).
     """
     return sessionized.groupBy(F.to_date("event_datetime").alias("activity_date")).agg(
         F.count(F.lit(1)).alias("total_events"),

@@ -190,11 +190,11 @@ def segment_daily_metrics(segments: DataFrame, clean_orders: DataFrame, dim: str
     )
 
 
-def approx_segment_reach(segments: DataFrame, dims=DIMENSIONS, rsd: float = 0.01) -> DataFrame:
+def approx_segment_reach(segments: DataFrame, dims=DIMENSIONS, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct users reaching each stage per segment (HyperLogLog++).
 
-    ``rsd`` is the relative standard deviation of each estimate; at 0.01 the
-    5% bound is five standard deviations. An empty stage estimates to 0.
+    ``rsd`` is the relative standard deviation of each estimate; at 0.005 the
+    5% bound is ten standard deviations, for a fixed-size sketch per segment. An empty stage estimates to 0.
     """
     long = unpivot_segments(segments, dims)
 

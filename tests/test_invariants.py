@@ -49,3 +49,20 @@ def test_cohort_sizes_cover_users_with_a_signup_day(spark):
     cs = _cs(spark)
     with_day = cs.clean_users.filter("signup_datetime is not null or signup_date is not null").count()
     assert cs.cohort_retention.agg(F.sum("cohort_size")).collect()[0][0] == with_day
+
+
+def test_approximate_counts_stay_within_five_percent(spark):
+    from plateflow.operators import metrics, segments
+
+    cs = _cs(spark)
+    j = metrics.approx_daily_active_users(cs.sessionized).join(cs.daily_activity, "activity_date")
+    worst = j.select(
+        F.max(F.abs(F.col("approx_active_users") - F.col("active_users")) / F.col("active_users")),
+        F.max(F.abs(F.col("approx_sessions") - F.col("sessions")) / F.col("sessions")),
+    ).collect()[0]
+    assert max(worst) < 0.05
+    k = segments.approx_segment_reach(cs.user_segments).join(cs.segment_funnel, ["segment_type", "segment_value"])
+    for approx, exact in [("approx_browsed", "n_browsed"), ("approx_payment", "n_payment")]:
+        err = k.select(F.max(F.when(F.col(exact) > 0, F.abs(F.col(approx) - F.col(exact)) / F.col(exact))
+                             .otherwise(F.col(approx)))).collect()[0][0]
+        assert err < 0.05
