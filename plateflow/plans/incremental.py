@@ -138,12 +138,22 @@ def fold_batch(
         name: history[name].join(affected, on="user_id", how="left_semi")
         for name in LANDED
     }
+    # The affected users' rows are recomputed once and kept in memory for the
+    # several tables built from them in this batch (their size is the batch's
+    # reach, not the state's); lost blocks are recomputed from lineage.
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.cache())
+        return df
+
     part = Clickstream.from_frames(
         spark, restaurants=restaurants,
-        clean_users=ingest.clean_users(landed["app_users"]),
+        clean_users=keep(ingest.clean_users(landed["app_users"])),
     )
-    part.use("clean_events", ingest.clean_events(landed["app_events"], part.clean_users, restaurants))
-    part.use("clean_orders", ingest.clean_orders(landed["food_orders"], part.clean_users, restaurants))
+    part.use("clean_events", keep(ingest.clean_events(landed["app_events"], part.clean_users, restaurants)))
+    part.use("clean_orders", keep(ingest.clean_orders(landed["food_orders"], part.clean_users, restaurants)))
+    part.use("sessionized_events", keep(part.sessionized))
 
     def merged(name: str, fresh: DataFrame) -> DataFrame:
         old = state.table(name, previous) if previous else None
@@ -168,7 +178,8 @@ def fold_batch(
         merged("session_summary", sessions.session_summary(part.sessionized))
     if not {"daily_activity", "daily_kpis", "anomaly_alerts"} & set(outputs):
         state.record(version, loaded_upto)
-        affected.unpersist()
+        for df in cached + [affected]:
+            df.unpersist()
         return version
 
     # Days touched by the affected users, before and after the batch.
@@ -211,9 +222,8 @@ def fold_batch(
     )
     if "daily_kpis" in outputs:
         _merge_days(state, "daily_kpis", version, previous, kpi_days, fresh_kpis)
-    event_days.unpersist()
-    kpi_days.unpersist()
-    affected.unpersist()
+    for df in cached + [event_days, kpi_days, affected]:
+        df.unpersist()
     state.record(version, loaded_upto)
     return version
 
