@@ -593,6 +593,35 @@ FROM r FULL JOIN o USING (category)
 """
 
 
+def _csv_field(expr: str, kind: str) -> str:
+    if kind == "date":
+        text = f"strftime({expr}, '%Y-%m-%d')"
+    elif kind == "money":
+        text = f"printf('%.2f', {expr})"
+    else:
+        text = f"CAST({expr} AS VARCHAR)"
+    return f"coalesce({text}, '')"
+
+
+EXPORT_DAILY_METRICS_CSV_SQL = _WITH + "SELECT " + " || ',' || ".join(
+    _csv_field(c, k) for c, k in [
+        ("activity_date", "date"), ("signups", "int"), ("active_users", "int"), ("total_events", "int"),
+        ("sessions", "int"), ("orders", "int"), ("revenue", "money"), ("avg_order_value", "money"),
+        ("pct_checkout_to_payment", "money"), ("pct_browse_to_view", "money"), ("churn_7d_pct", "money"),
+    ]
+) + " AS line FROM daily_kpis"
+
+_GAPS = (5, 10, 15, 20, 30, 45, 60, 90, 120)
+SESSION_GAP_SENSITIVITY_SQL = _WITH + ", c AS (" + " UNION ALL ".join(
+    f"""
+  SELECT {g} AS gap_minutes, count(*) AS events,
+         count(*) FILTER (WHERE prev_event_dt IS NULL
+                           OR epoch(event_datetime) - epoch(prev_event_dt) >= {(g + 1) * 60}) AS sessions
+  FROM sessionized_events"""
+    for g in _GAPS
+) + ")\nSELECT gap_minutes, sessions, " + _rr("events", "sessions", 4) + " AS avg_events_per_session FROM c"
+
+
 # --- checks on the raw tables ---------------------------------------------------------------
 
 UNMATCHED_ROWS_SQL = """
