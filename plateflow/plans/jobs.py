@@ -53,7 +53,7 @@ def ingest_landing_job(spark: SparkSession, raw_folder: str, out_folder: str) ->
         ("app_events", raw.events, "event_id", events, users, restaurants),
         ("food_orders", raw.orders, "order_id", orders, users, restaurants),
     ]
-    rows = []
+    measures = []
     for name, source, key, kept, user_parent, rest_parent in plans:
         annotated = ingest.annotate_removal(source, key, user_parent, rest_parent)
         if ingest.LOADED_AT in source.columns:
@@ -62,18 +62,21 @@ def ingest_landing_job(spark: SparkSession, raw_folder: str, out_folder: str) ->
             # The catalogue is kept as delivered: only rows without a key are set aside.
             removed_df = annotated.filter(F.col("removal_reason").isNotNull())
         removed = _write(removed_df, join_path(out_folder, "quarantine"), name)
-        by_reason = dict(
-            (r["removal_reason"], r["n"])
-            for r in removed.groupBy("removal_reason").agg(F.count(F.lit(1)).alias("n")).collect()
-        )
-        rows.append((
-            name, source.count(), kept.count(), by_reason.get(ingest.NULL_KEY, 0),
-            by_reason.get(ingest.ORPHAN, 0), by_reason.get(ingest.REPEATED_KEY, 0),
-        ))
-    return spark.createDataFrame(
-        rows,
-        "table_name string, rows_read bigint, rows_kept bigint, rows_null_key bigint, "
-        "rows_orphan bigint, rows_repeated_key bigint",
+        measures += [
+            source.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows_read").alias("m"), "n"),
+            kept.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows_kept").alias("m"), "n"),
+            removed.groupBy(F.concat(F.lit("rows_"), F.col("removal_reason")).alias("m"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(name).alias("table_name"), "m", "n"),
+        ]
+    # One small aggregation over the written tables, pivoted to one row per raw table.
+    counts = measures[0]
+    for m in measures[1:]:
+        counts = counts.unionByName(m)
+    columns = ["rows_read", "rows_kept", "rows_null_key", "rows_orphan", "rows_repeated_key"]
+    wide = counts.groupBy("table_name").pivot("m", columns).agg(F.sum("n"))
+    return wide.select(
+        "table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns]
     )
 
 
