@@ -28,7 +28,8 @@ def components(links: DataFrame) -> DataFrame:
     before = _state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # Written, so that the join below is dealt anew and a node with very many links can be split.
+        least = stage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         # The smallest node of a star keeps no link of its own above; its neighbours keep theirs to it.
         large = large.where("a <> b").distinct()
