@@ -109,9 +109,10 @@ def _asked(order: int, shards: int):
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the rows of one shard: the same rows with counts over all batches instead of the n-grams."""
-    rows = pa.Table.from_batches(batches)
-    if not rows.num_rows:
+    parts = list(batches)
+    if not parts:
         return
+    rows = pa.Table.from_batches(parts)
     lengths = rows["n"].to_numpy()
     for n in np.unique(lengths):
         part = rows.filter(pa.array(lengths == n))
@@ -151,8 +152,8 @@ def _word_counts(shards: int):
 
 def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one shard: tokens, distinct words, words seen once and twice."""
-    rows = pa.Table.from_batches(batches)
-    if rows.num_rows:
+    if parts := list(batches):
+        rows = pa.Table.from_batches(parts)
         words = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in rows["grams"]])
         counts = np.concatenate([_unpack(x.as_py()) for x in rows["counts"]])
         distinct, where = np.unique(words, return_inverse=True)

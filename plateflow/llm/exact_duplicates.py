@@ -19,8 +19,11 @@ FREQUENT_SHARE = 0.001
 
 
 def text_digest(text: Column) -> Column:
-    """SHA-256 of the text without its ASCII white space; null counts as empty."""
-    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", ""), 256))
+    """SHA-256 of the text without its ASCII white space, in lower-case hex; null counts as empty.
+
+    Not as bytes: the summary of frequent values takes equal byte arrays for different ones.
+    """
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", ""), 256)
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("n_chars"),
         F.monotonically_increasing_id().alias("row_no"),
     ))
-    frequent = rows.freqItems(["digest"], FREQUENT_SHARE).select(F.explode("digest_freqItems").alias("digest"))
+    frequent = rows.freqItems(["digest"], FREQUENT_SHARE).select(F.explode(F.array_distinct("digest_freqItems")).alias("digest"))
     # At most 1 / FREQUENT_SHARE rows; written, since a second summary may name other digests.
     settled = stage(_winners(rows.join(F.broadcast(frequent), "digest")))
     common = rows.join(F.broadcast(settled), "digest")

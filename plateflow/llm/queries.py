@@ -62,7 +62,7 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are equal but for white space."""
     found = exact_copies(read(spark, folder, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
