@@ -17,18 +17,20 @@ from pyspark.sql.types import DecimalType
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their unaccented base letters.
 
-    Built by rule from the Unicode decomposition of U+00C0..U+024F: every
+    Built by rule from the Unicode decomposition of U+00C0..U+1EFF: every
     letter whose canonical decomposition starts with an ASCII letter maps to
-    that letter. Used with ``translate``, which runs in the JVM.
+    that letter. Combining marks, which have no counterpart, are removed.
+    Used with ``translate``, which runs in the JVM.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in range(0x00C0, 0x1F00):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    marks = [chr(code) for code in range(0x0300, 0x0370)]
+    return "".join(src + marks), "".join(dst)
 
 
 _ACCENTED, _UNACCENTED = _accent_table()
@@ -94,14 +96,17 @@ def round_ratio(num: Column, den: Column, scale: int, factor: int = 1) -> Column
     """``factor * num / den`` rounded half away from zero to ``scale`` decimals.
 
     Works on integer-valued operands (counts, amounts in cents) with exact
-    integer arithmetic, so there is no double rounding. NULL when the
+    integer arithmetic, so there is no double rounding. Only the remainder is
+    scaled up, so large amounts don't overflow. NULL when the
     denominator is 0 or either side is NULL. Result type ``decimal(38, scale)``;
     callers cast to their column type.
     """
     n = num.cast("long") * F.lit(factor)
     d = den.cast("long")
     unit = 10**scale
-    q = idiv(F.lit(2 * unit) * F.abs(n) + F.abs(d), F.lit(2) * F.abs(d))
+    whole = idiv(F.abs(n), F.abs(d))
+    rest = F.abs(n) - whole * F.abs(d)
+    q = whole * F.lit(unit) + idiv(F.lit(2 * unit) * rest + F.abs(d), F.lit(2) * F.abs(d))
     signed = F.signum(n).cast("long") * F.signum(d).cast("long") * q
     return F.when(d != 0, to_scaled_decimal(signed, scale))
 

@@ -28,9 +28,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from plateflow.operators import funnel, ingest, metrics, sessions
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.schemas import SCHEMAS
-from plateflow.sources.store import join_path, write_table
+from plateflow.sources.store import join_path, path_exists, write_table
 
 LANDED = ("app_users", "app_events", "food_orders")
+VERSION_SCHEMA = "version string, loaded_upto timestamp_ntz"
+
 
 @dataclass
 class StateFolder:
@@ -45,11 +47,13 @@ class StateFolder:
 
     def latest(self) -> str | None:
         """The last recorded version, or None before the first batch."""
-        try:
-            rows = self.spark.read.parquet(self.versions_path).agg(F.max("version")).collect()
-        except Exception:
+        return self._recorded("version")
+
+    def _recorded(self, column: str):
+        """Largest recorded value of ``column``; an unreadable record raises, it never counts as no state."""
+        if not path_exists(self.spark, self.versions_path):
             return None
-        return rows[0][0]
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).agg(F.max(column)).first()[0]
 
     def table(self, name: str, version: str | None = None) -> DataFrame | None:
         version = version or self.latest()
@@ -60,10 +64,10 @@ class StateFolder:
     def landed(self, name: str) -> DataFrame:
         """All landed raw rows of table ``name`` (every recorded or pending batch)."""
         schema = StructType(list(SCHEMAS[name].fields) + [StructField("batch", StringType(), True)])
-        try:
-            return self.spark.read.schema(schema).parquet(join_path(self.folder, "landed", name))
-        except Exception:
+        path = join_path(self.folder, "landed", name)
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def write(self, name: str, version: str, df: DataFrame) -> DataFrame:
         return write_table(df, join_path(self.folder, name, f"v={version}"))
@@ -75,17 +79,13 @@ class StateFolder:
 
     def record(self, version: str, loaded_upto=None) -> None:
         row = self.spark.createDataFrame(
-            [(version, loaded_upto)], "version string, loaded_upto timestamp_ntz"
+            [(version, loaded_upto)], VERSION_SCHEMA
         )
         row.write.mode("append").parquet(self.versions_path)
 
     def loaded_upto(self):
         """Load time up to which rows are folded in (exclusive), or None."""
-        try:
-            rows = self.spark.read.parquet(self.versions_path).agg(F.max("loaded_upto")).collect()
-        except Exception:
-            return None
-        return rows[0][0]
+        return self._recorded("loaded_upto")
 
 
 def _users_of(frames: dict[str, DataFrame]) -> DataFrame:

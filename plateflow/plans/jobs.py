@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plateflow.operators import ingest, insights, metrics, quality
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.raw import RawTables
-from plateflow.sources.store import join_path, read_table, write_table
+from plateflow.sources.store import join_path, path_exists, read_table, write_table
 
 def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(df, join_path(folder, name))
@@ -124,7 +124,7 @@ def anomaly_alert_job(spark: SparkSession, clean_folder: str, stage_folder: str)
     cs = Clickstream.from_clean(spark, clean_folder)
     for name in ("sessionized_events", "segment_daily_metrics"):
         path = join_path(stage_folder, name)
-        if _exists(spark, path):
+        if path_exists(spark, path):
             cs.use(name, read_table(spark, path))
     daily = _write(cs.daily_activity, stage_folder, "daily_activity")
     base = _write(metrics.daily_baselines(daily), stage_folder, "daily_baselines")
@@ -134,14 +134,6 @@ def anomaly_alert_job(spark: SparkSession, clean_folder: str, stage_folder: str)
     return _write(metrics.anomaly_alerts(flags), stage_folder, "anomaly_alerts")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def insight_rows(cs: Clickstream, created_at: Column) -> DataFrame:
     """The five headline insights as one numbered feed."""
     return insights.insight_feed(
@@ -161,10 +153,10 @@ def insight_job(spark: SparkSession, clean_folder: str, stage_folder: str, creat
     cs = Clickstream.from_clean(spark, clean_folder)
     for name in ("sessionized_events", "user_first_stages", "user_segments", "cohort_retention"):
         path = join_path(stage_folder, name)
-        if _exists(spark, path):
+        if path_exists(spark, path):
             cs.use(name, read_table(spark, path))
     funnel_path = join_path(stage_folder, "funnel_summary")
-    if _exists(spark, funnel_path):
+    if path_exists(spark, funnel_path):
         cs.use("funnel_summary", read_table(spark, funnel_path))
     return _write(insight_rows(cs, created_at), stage_folder, "insights_summary")
 
@@ -186,9 +178,10 @@ def daily_batch_run(
     """Runs every stage in dependency order into ``<out_root>/runs/<run_id>``.
 
     After the last stage the run's table counts are written as its manifest
-    and ``<out_root>/current`` is replaced to point at the run. If any stage
-    fails, the exception propagates before the pointer moves, so readers of
-    ``current`` never see a partial run. Returns (table_name, rows).
+    and the run is added to the table ``<out_root>/published``. If any stage
+    fails, the exception propagates before that, so readers of
+    :func:`current_run` never see a partial run, and a crash while publishing
+    leaves the run before in place. Returns (table_name, rows).
     """
     run_id = run_id or uuid.uuid4().hex
     run = join_path(out_root, "runs", run_id)
@@ -207,7 +200,23 @@ def daily_batch_run(
     manifest = _write(
         spark.createDataFrame(counts, "table_name string, rows bigint"), run, "_manifest"
     )
-    _write(
-        spark.createDataFrame([(run_id, run)], "run_id string, run_folder string"), out_root, "current"
-    )
+    published = join_path(out_root, "published")
+    number = (_last_run(spark, out_root) or (0,))[0] + 1
+    spark.createDataFrame([(number, run_id, run)], PUBLISHED_SCHEMA).write.mode("append").parquet(published)
     return manifest
+
+
+PUBLISHED_SCHEMA = "run_number long, run_id string, run_folder string"
+
+
+def _last_run(spark: SparkSession, out_root: str):
+    published = join_path(out_root, "published")
+    if not path_exists(spark, published):
+        return None
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(published).orderBy(F.desc("run_number")).first()
+
+
+def current_run(spark: SparkSession, out_root: str) -> str | None:
+    """Folder of the last complete batch run under ``out_root``, or None before the first."""
+    last = _last_run(spark, out_root)
+    return last["run_folder"] if last else None

@@ -9,6 +9,8 @@ data, never from the wall clock.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import cohorts, funnel, ingest, insights, maintenance, metrics, quality, segments, sessions
@@ -23,7 +25,8 @@ def _cs(spark: SparkSession, folder: str) -> Clickstream:
 
 
 def _out(spark: SparkSession, folder: str, *parts: str) -> str:
-    return join_path(table_root(spark, folder), *parts)
+    """A new folder on every call, so that earlier results stay readable."""
+    return join_path(table_root(spark, folder), uuid.uuid4().hex, *parts)
 
 
 def _write(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
@@ -180,10 +183,11 @@ def session_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions, first stages and the dated funnel, stored; returns the funnel row."""
-    jobs.ingest_landing_job(spark, folder, _out(spark, folder, "landing"))
+    landing = _out(spark, folder, "landing")
+    jobs.ingest_landing_job(spark, folder, landing)
     cs = _cs(spark, folder)
     return jobs.session_funnel_job(
-        spark, _out(spark, folder, "landing"), _out(spark, folder, "stages"), cs.snapshot_date()
+        spark, landing, _out(spark, folder, "stages"), cs.snapshot_date()
     )
 
 

@@ -21,10 +21,9 @@ CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    # An unquoted empty field takes the parser's null marker and reads as NULL; a
-    # quoted empty field ("") takes emptyValue. The marker is a control character
-    # that never occurs in the data, so "" is not mistaken for NULL.
-    "nullValue": "\u0001",
+    # \N is NULL. An unquoted empty field takes the same marker and reads as NULL
+    # too; a quoted empty field ("") takes emptyValue.
+    "nullValue": "\\N",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -34,32 +33,31 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "enforceSchema": "false",
-    "multiLine": "true",
 }
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
     """Typed read of a CSV folder; malformed records keep their raw text in ``_corrupt_record``.
 
     The declared schema is applied as is (``inferSchema`` is never used).
-    Quoted fields may span lines, so files are read whole per task.
+    With ``line_breaks`` quoted fields may span lines, so each file is read by one
+    task; without it large files are split. Spark checks only the columns that are
+    selected, so split good from malformed records with :func:`load_csv_table`.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
-    return spark.read.options(**CSV_READ_OPTIONS).schema(with_corrupt).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks).schema(with_corrupt).csv(path)
 
 
 def load_csv_table(
-    spark: SparkSession, path: str, schema: StructType, malformed_path: str
+    spark: SparkSession, path: str, schema: StructType, parsed_path: str, line_breaks: bool = True
 ) -> tuple[DataFrame, DataFrame, int, int]:
-    """Loads one table; writes malformed records (raw text) to ``malformed_path``.
+    """Loads one table; all records are parsed in full once and written to ``parsed_path``.
 
-    Returns the well-formed rows (declared columns only), the malformed side
-    table, the number of records read and the number of malformed ones.
+    Returns the well-formed rows (declared columns only), the malformed ones
+    with their raw text, the number of records read and the number of malformed ones.
     """
-    df = load_csv(spark, path, schema)
-    # The side table keeps the raw text next to whatever fields did parse; selecting
-    # only the raw-text column of an unparsed CSV scan is not allowed.
-    bad = write_table(df.filter(F.col(CORRUPT).isNotNull()), malformed_path)
+    df = write_table(load_csv(spark, path, schema, line_breaks), parsed_path)
+    bad = df.filter(F.col(CORRUPT).isNotNull())
     good = df.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     return good, bad, df.count(), bad.count()
 

@@ -21,14 +21,14 @@ def join_path(*parts: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none, the SQL warehouse folder (the session's own
-    table storage, ``spark.sql.warehouse.dir``) is used instead.
+    Raises when the session names none: a folder of the driver's own would be
+    out of the executors' reach.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "plateflow_shared")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder
 
 
@@ -42,6 +42,12 @@ def table_root(spark: SparkSession, source_folder: str, namespace: str = "platef
     return join_path(shared_folder(spark), namespace, digest)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; any other trouble with it raises."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Full refresh of the table at ``path``; returns the written rows read back.
 

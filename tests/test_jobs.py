@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from plateflow.plans import jobs
-from plateflow.sources.store import join_path, read_table
 from tests.conftest import sf_folder
 
 
@@ -18,7 +17,7 @@ def test_failed_stage_leaves_published_run_untouched(spark, tmp_path, monkeypatc
     first = jobs.daily_batch_run(spark, folder, out, snapshot, created, run_id="first")
     counts = {r.table_name: r.rows for r in first.collect()}
     assert counts["clean_users"] > 0 and counts["insight_feed"] >= 1
-    assert read_table(spark, join_path(out, "current")).collect()[0].run_id == "first"
+    assert jobs.current_run(spark, out).endswith("/first")
 
     def broken(*args, **kwargs):
         raise RuntimeError("stage failed")
@@ -26,4 +25,4 @@ def test_failed_stage_leaves_published_run_untouched(spark, tmp_path, monkeypatc
     monkeypatch.setattr(jobs, "anomaly_alert_job", broken)
     with pytest.raises(RuntimeError):
         jobs.daily_batch_run(spark, folder, out, snapshot, created, run_id="second")
-    assert read_table(spark, join_path(out, "current")).collect()[0].run_id == "first"
+    assert jobs.current_run(spark, out).endswith("/first")
