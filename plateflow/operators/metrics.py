@@ -19,11 +19,13 @@ from plateflow.functions import (
     NORMAL,
     anomaly_flag,
     cents,
+    idiv,
     pct,
     round_ratio,
     to_scaled_decimal,
 )
 from plateflow.operators.segments import DIMENSIONS, unpivot_segments
+from plateflow.operators.sessions import chunk_minutes, gap_starts_session
 
 TRAILING_ROWS = 7
 
@@ -47,26 +49,43 @@ def trailing_mean(value: str, window, scale: int) -> Column:
     return round_ratio(F.sum(value).over(window), F.count(value).over(window), scale)
 
 
-def daily_activity(sessionized: DataFrame, stages: dict[str, tuple[str, ...]] = STAGE_EVENT_COUNTS) -> DataFrame:
-    """Per activity day: events, active users, sessions and events of the four pre-payment stages.
+def activity_chunks(
+    timed_events: DataFrame, stages: dict[str, tuple[str, ...]], gap_minutes: int = 30
+) -> DataFrame:
+    """Events reduced to one row per day, user and half hour, ready to be summed by day.
 
-    Events are first reduced to one row per (day, user, session), which a hot
-    user contributes only a few of; the distinct counts then run on that.
+    ``sessions`` is 1 where a session starts or goes on from the day before, and
+    ``active_users`` is 1 on a user's first row of the day. Events of one half
+    hour are never a session apart, so a day's sessions follow from the gaps
+    between its half hours; no event of another day is needed, and the window
+    sorts at most 48 rows of a user.
     """
-    per_session = sessionized.groupBy(
-        F.to_date("event_datetime").alias("activity_date"), "user_id", "session_id_generated"
+    t = F.col("event_datetime")
+    minutes = chunk_minutes(gap_minutes)
+    chunks = timed_events.groupBy(
+        F.to_date(t).alias("activity_date"), "user_id", idiv(F.hour(t) * 60 + F.minute(t), minutes).alias("_chunk")
     ).agg(
-        F.count(F.lit(1)).alias("_events"),
-        *[F.count_if(F.col("event_type").isin(*types)).alias(f"_{name}") for name, types in stages.items()],
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.count(F.lit(1)).alias("total_events"),
+        *[F.count_if(F.col("event_type").isin(*types)).alias(name) for name, types in stages.items()],
     )
-    return per_session.groupBy("activity_date").agg(
-        F.sum("_events").cast("long").alias("total_events"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.count(F.lit(1)).alias("sessions"),
-        *[F.sum(f"_{name}").cast("long").alias(name) for name in stages],
+    before = F.lag("_last").over(Window.partitionBy("activity_date", "user_id").orderBy("_chunk"))
+    return chunks.withColumn("_before", before).select(
+        "activity_date", "total_events",
+        F.col("_before").isNull().cast("long").alias("active_users"),
+        gap_starts_session(F.col("_before"), F.col("_first"), gap_minutes).cast("long").alias("sessions"),
+        *stages,
     )
 
 
+def daily_activity(timed_events: DataFrame, stages: dict[str, tuple[str, ...]] = STAGE_EVENT_COUNTS) -> DataFrame:
+    """Per activity day: events, active users, sessions and events of the four pre-payment stages.
+
+    A session that crosses midnight counts on both days.
+    """
+    names = ["total_events", "active_users", "sessions", *stages]
+    return activity_chunks(timed_events, stages).groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in names])
+
+
 def daily_baselines(daily: DataFrame, n: int = TRAILING_ROWS) -> DataFrame:
     """Adds the mean of the previous ``n`` rows (4 decimals) for events, users and sessions."""
     w = trailing("activity_date", n=n)
@@ -153,31 +172,35 @@ BASELINE_METRICS = [
 ]
 
 
-def daily_kpis(clean_users: DataFrame, sessionized: DataFrame, clean_orders: DataFrame) -> DataFrame:
+def daily_kpis(
+    clean_users: DataFrame, timed_events: DataFrame, clean_orders: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """Per day with a signup, an event or a successful order: the platform KPIs.
 
     ``pct_checkout_to_payment`` is payment-stage events (payment_success or
     order_complete) per start_checkout event that day. Missing counts are 0,
-    undefined ratios NULL.
+    undefined ratios NULL. Each ``activity_date`` of ``days`` gets a row in any case.
     """
     day = F.coalesce(F.to_date(F.col("signup_datetime")), F.col("signup_date"))
-    signups = clean_users.filter(day.isNotNull()).groupBy(day.alias("activity_date")).agg(
-        F.count(F.lit(1)).alias("signups"),
-        F.count_if(F.col("churn_7d") == 1).cast("long").alias("_churned"),
+    signups = clean_users.filter(day.isNotNull()).select(
+        day.alias("activity_date"), F.lit(1).alias("signups"), (F.col("churn_7d") == 1).cast("int").alias("_churned")
     )
-    stages = dict(STAGE_EVENT_COUNTS)
-    stages["payment_events"] = PAYMENT_TYPES
-    activity = daily_activity(sessionized, stages)
-    paid = clean_orders.filter((F.col("success") == 1) & F.col("order_datetime").isNotNull())
-    orders = paid.groupBy(F.to_date("order_datetime").alias("activity_date")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(cents(F.col("order_value"))).alias("_cents")
+    activity = activity_chunks(timed_events, STAGE_EVENT_COUNTS | {"payment_events": PAYMENT_TYPES})
+    paid = clean_orders.filter((F.col("success") == 1) & F.col("order_datetime").isNotNull()).select(
+        F.to_date("order_datetime").alias("activity_date"), F.lit(1).alias("orders"),
+        cents(F.col("order_value")).alias("_cents"),
     )
-    days = signups.join(activity, on="activity_date", how="full").join(orders, on="activity_date", how="full")
+    # One table of addends, summed once by day, instead of three aggregates joined.
+    addends = signups.unionByName(activity, allowMissingColumns=True).unionByName(paid, allowMissingColumns=True)
+    if days is not None:
+        addends = addends.unionByName(days.select("activity_date"), allowMissingColumns=True)
+    sums = [F.sum(c).alias(c) for c in addends.columns if c != "activity_date"]
+    by_day = addends.groupBy("activity_date").agg(*sums)
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
-    return days.select(
+    return by_day.select(
         "activity_date",
         zero("signups").alias("signups"),
         zero("active_users").alias("active_users"),

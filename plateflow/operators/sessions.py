@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions import idiv, mean_of_counts, seconds_between
 
-def _gap_starts_session(prev, ts, gap_minutes: int):
+def gap_starts_session(prev, ts, gap_minutes: int):
     """True when ``prev`` is NULL or the whole-minute gap exceeds ``gap_minutes``."""
     return prev.isNull() | (seconds_between(prev, ts) >= (gap_minutes + 1) * 60)
 
@@ -40,11 +40,11 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
     session and numbers them with a running sum; the events only need a
     window inside their own chunk for the previous timestamp.
     """
-    chunk_minutes = _chunk_minutes(gap_minutes)
+    minutes = chunk_minutes(gap_minutes)
     t = F.col(ts)
     # Chunks since 1970 on the wall clock; no time zone is involved.
-    per_day = 1440 // chunk_minutes
-    chunk = F.unix_date(F.to_date(t)) * per_day + idiv(F.hour(t) * 60 + F.minute(t), chunk_minutes)
+    per_day = 1440 // minutes
+    chunk = F.unix_date(F.to_date(t)) * per_day + idiv(F.hour(t) * 60 + F.minute(t), minutes)
     events = timed_events.withColumn("_chunk", chunk)
 
     chunks = events.groupBy("user_id", "_chunk").agg(
@@ -55,7 +55,7 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
         chunks.withColumn("_prev_last", F.lag("_last_ts").over(by_user))
         .withColumn(
             "_starts",
-            _gap_starts_session(F.col("_prev_last"), F.col("_first_ts"), gap_minutes).cast("int"),
+            gap_starts_session(F.col("_prev_last"), F.col("_first_ts"), gap_minutes).cast("int"),
         )
         .withColumn(
             "_session_no",
@@ -83,7 +83,7 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
     )
 
 
-def _chunk_minutes(gap_minutes: int) -> int:
+def chunk_minutes(gap_minutes: int) -> int:
     """Largest divisor of a day (in minutes) not above ``gap_minutes``, so chunks never span a gap."""
     for m in range(max(1, min(gap_minutes, 1440)), 0, -1):
         if 1440 % m == 0:
@@ -97,7 +97,7 @@ def sessionize_by_window(timed_events: DataFrame, gap_minutes: int = 30, ts: str
     w = Window.partitionBy("user_id").orderBy(ts, "event_id")
     prev = F.lag(t).over(w)
     out = timed_events.withColumn("prev_event_dt", prev).withColumn(
-        "is_new_session", _gap_starts_session(F.col("prev_event_dt"), t, gap_minutes).cast("int")
+        "is_new_session", gap_starts_session(F.col("prev_event_dt"), t, gap_minutes).cast("int")
     )
     out = out.withColumn(
         "session_no",

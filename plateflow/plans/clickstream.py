@@ -180,7 +180,7 @@ class Clickstream:
 
     @cached_property
     def daily_activity(self) -> DataFrame:
-        return self._get("daily_activity", lambda: metrics.daily_activity(self.sessionized))
+        return self._get("daily_activity", lambda: metrics.daily_activity(self.timed_events))
 
     @cached_property
     def daily_baselines(self) -> DataFrame:
@@ -200,7 +200,7 @@ class Clickstream:
 
     @cached_property
     def daily_kpis(self) -> DataFrame:
-        return metrics.daily_kpis(self.clean_users, self.sessionized, self.clean_orders)
+        return metrics.daily_kpis(self.clean_users, self.timed_events, self.clean_orders)
 
     @cached_property
     def kpi_baselines(self) -> DataFrame:

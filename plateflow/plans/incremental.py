@@ -1,6 +1,6 @@
 """Incremental maintenance: fold newly landed rows into the derived tables.
 
-Both the nightly refresh and the streaming jobs work the same way. A batch of
+The streaming jobs work as follows. A batch of
 newly landed raw rows (users, events, orders) is appended to a landed store.
 The users those rows touch are the only ones whose clean rows, sessions and
 first stages can change, so only they are recomputed, from all their landed
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,7 +31,7 @@ from plateflow.sources.schemas import SCHEMAS
 from plateflow.sources.store import join_path, path_exists, write_table
 
 LANDED = ("app_users", "app_events", "food_orders")
-VERSION_SCHEMA = "version string, loaded_upto timestamp_ntz"
+VERSION_SCHEMA = "version string"
 
 
 @dataclass
@@ -46,14 +46,10 @@ class StateFolder:
         return join_path(self.folder, "_versions")
 
     def latest(self) -> str | None:
-        """The last recorded version, or None before the first batch."""
-        return self._recorded("version")
-
-    def _recorded(self, column: str):
-        """Largest recorded value of ``column``; an unreadable record raises, it never counts as no state."""
+        """The last recorded version, or None before the first batch; an unreadable record raises."""
         if not path_exists(self.spark, self.versions_path):
             return None
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).agg(F.max(column)).first()[0]
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).agg(F.max("version")).first()[0]
 
     def table(self, name: str, version: str | None = None) -> DataFrame | None:
         version = version or self.latest()
@@ -77,15 +73,8 @@ class StateFolder:
         path = join_path(self.folder, "landed", name, f"batch={batch}")
         rows.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
 
-    def record(self, version: str, loaded_upto=None) -> None:
-        row = self.spark.createDataFrame(
-            [(version, loaded_upto)], VERSION_SCHEMA
-        )
-        row.write.mode("append").parquet(self.versions_path)
-
-    def loaded_upto(self):
-        """Load time up to which rows are folded in (exclusive), or None."""
-        return self._recorded("loaded_upto")
+    def record(self, version: str) -> None:
+        self.spark.createDataFrame([(version,)], VERSION_SCHEMA).write.mode("append").parquet(self.versions_path)
 
 
 def _users_of(frames: dict[str, DataFrame]) -> DataFrame:
@@ -107,18 +96,15 @@ ALL_OUTPUTS = ("session_summary", "user_first_stages", "daily_activity", "daily_
 
 def fold_batch(
     state: StateFolder, version: str, new_rows: dict[str, DataFrame], restaurants: DataFrame,
-    loaded_upto=None, outputs: tuple[str, ...] = ALL_OUTPUTS,
-    history: dict[str, DataFrame] | None = None,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
 ) -> str:
     """Folds one batch of raw rows into the state and records ``version``.
 
     ``new_rows`` maps landing table names (app_users, app_events, food_orders)
     to the batch's raw rows; missing tables mean no new rows. ``outputs``
     names the maintained result tables; clean users, clean orders and
-    sessionized events are kept as their inputs. ``history`` gives every raw
-    row landed so far (including this batch) when the source keeps them, as a
-    landing folder does; without it the batch is appended to the state's own
-    landed store, as a stream requires.
+    sessionized events are kept as their inputs. The batch is appended to the
+    state's own landed store, as a stream requires.
     """
     spark = state.spark
     previous = state.latest()
@@ -126,16 +112,14 @@ def fold_batch(
         # Already folded in: a repeated batch changes nothing.
         return previous
     batch = {name: new_rows[name] for name in LANDED if name in new_rows}
-    if history is None:
-        for name, rows in batch.items():
-            state.land(name, version, rows)
-        history = {name: state.landed(name).drop("batch") for name in LANDED}
+    for name, rows in batch.items():
+        state.land(name, version, rows)
     affected = _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint")
     affected = affected.cache()
 
     # Recompute the affected users from all their landed rows.
     landed = {
-        name: history[name].join(affected, on="user_id", how="left_semi")
+        name: state.landed(name).drop("batch").join(affected, on="user_id", how="left_semi")
         for name in LANDED
     }
     # The affected users' rows are recomputed once and kept in memory for the
@@ -177,7 +161,7 @@ def fold_batch(
     if "session_summary" in outputs:
         merged("session_summary", sessions.session_summary(part.sessionized))
     if not {"daily_activity", "daily_kpis", "anomaly_alerts"} & set(outputs):
-        state.record(version, loaded_upto)
+        state.record(version)
         for df in cached + [affected]:
             df.unpersist()
         return version
@@ -224,7 +208,7 @@ def fold_batch(
         _merge_days(state, "daily_kpis", version, previous, kpi_days, fresh_kpis)
     for df in cached + [event_days, kpi_days, affected]:
         df.unpersist()
-    state.record(version, loaded_upto)
+    state.record(version)
     return version
 
 
@@ -242,35 +226,3 @@ def _merge_days(state: StateFolder, name: str, version: str, previous: str | Non
         return state.write(name, version, fresh)
     kept = old.join(days, on="activity_date", how="left_anti")
     return state.write(name, version, kept.unionByName(fresh.select(*old.columns)))
-
-
-def refresh_daily(
-    spark: SparkSession, raw: dict[str, DataFrame], restaurants: DataFrame, state_folder: str,
-    loaded_before, version: str, outputs: tuple[str, ...] = ("daily_kpis",),
-) -> DataFrame:
-    """Nightly run: folds rows with ``loaded_at`` from the last run's bound up to ``loaded_before``.
-
-    The landing folder keeps every row with its ``loaded_at``, so only the
-    rows loaded since the last completed run are new; the affected users'
-    earlier rows are read from the same folder. Returns the maintained
-    ``daily_kpis`` table. Rerunning a run (finished or stopped midway) with the
-    same bound changes nothing further.
-    """
-    state = StateFolder(spark, state_folder)
-    since = state.loaded_upto()
-    bound = _wall_clock(loaded_before)
-    new_rows, history = {}, {}
-    for name in LANDED:
-        landed = raw[name].filter(F.col("loaded_at") < bound)
-        history[name] = landed
-        if since is not None:
-            landed = landed.filter(F.col("loaded_at") >= _wall_clock(since))
-        new_rows[name] = landed
-    fold_batch(state, version, new_rows, restaurants, loaded_upto=loaded_before, outputs=outputs,
-               history=history)
-    return state.table("daily_kpis")
-
-
-def _wall_clock(value) -> Column:
-    """A wall-clock ``timestamp_ntz`` literal, built from text so no time zone applies."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -42,10 +42,28 @@ def table_root(spark: SparkSession, source_folder: str, namespace: str = "platef
     return join_path(shared_folder(spark), namespace, digest)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at ``path``; any other trouble with it raises."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    files, at = _located(spark, path)
+    return files.exists(at)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``; none if it doesn't exist, while any other trouble with it raises."""
+    files, at = _located(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(at)] if files.exists(at) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; raises if ``path`` exists."""
+    files, at = _located(spark, path)
+    files.create(at, False).close()
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
