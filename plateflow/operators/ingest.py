@@ -4,16 +4,16 @@ The raw tables arrive with repeated keys (exact copies, re-deliveries and
 conflicting later copies), orphans and spelling variants. These operators turn
 them into one row per key with cleaned labels and combined timestamps.
 
-Deduplication is an aggregation (``min`` of a struct led by ``loaded_at``), not a
-window, so a key with millions of copies is reduced map-side before the
-shuffle instead of landing whole in one task.
+Deduplication ranks the copies of a key by ``loaded_at`` and keeps the first. Each
+task drops all but its own first copy before the shuffle, so a key with millions
+of copies never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions import combine_datetime, normalize_code, normalize_label, valid_clock
@@ -29,16 +29,15 @@ def keep_first_loaded(df: DataFrame, key: str, order_col: str = LOADED_AT) -> Da
     """One row per non-NULL ``key``: the row with the smallest ``order_col``.
 
     Rows equal in key and ``order_col`` are copies, so the choice is determined.
-    An aggregation with a partial (map-side) step, not a window over the key.
+    Spark keeps one row per key in each task before the shuffle, so a key with
+    many copies stays small, and it reads only the columns that are used later.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_first")
+    first = Window.partitionBy(key).orderBy(order_col)
     return (
         df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(first)
-        .select(key, *[F.col(f"_first.{c}").alias(c) for c in [order_col] + others])
-        .select(*df.columns)
+        .withColumn("_place", F.row_number().over(first))
+        .filter(F.col("_place") == 1)
+        .drop("_place")
     )
 
 

@@ -136,15 +136,16 @@ def orphan_counts(users: DataFrame, restaurants: DataFrame, events: DataFrame, o
     return _union(frames)
 
 
-def session_id_checks(events_with_sessions: DataFrame, column: str = "session_id_generated") -> DataFrame:
-    """Three checks of a session-id column: event total, NULL-or-empty ids, distinct ids."""
-    c = F.col(column)
-    agg = events_with_sessions.agg(
-        F.count(F.lit(1)).alias("events_total"),
-        F.count_if(c.isNull() | (c == "")).cast("long").alias("events_session_id_null_count"),
-        F.count_distinct(c).alias("distinct_generated_sessions"),
-    )
-    return agg.unpivot(
+def session_id_checks(totals: DataFrame) -> DataFrame:
+    """Three checks of the generated session ids: event total, events without an id, distinct ids.
+
+    ``totals`` is the row of :func:`plateflow.operators.sessions.session_totals`.
+    """
+    return totals.select(
+        F.col("events").alias("events_total"),
+        F.col("untimed_events").alias("events_session_id_null_count"),
+        F.col("sessions").alias("distinct_generated_sessions"),
+    ).unpivot(
         [], ["events_total", "events_session_id_null_count", "distinct_generated_sessions"],
         "check_name", "value",
     )

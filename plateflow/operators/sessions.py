@@ -16,7 +16,7 @@ active half hours. The result is identical to the single-window definition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions import idiv, mean_of_counts, seconds_between
@@ -40,12 +40,8 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
     session and numbers them with a running sum; the events only need a
     window inside their own chunk for the previous timestamp.
     """
-    minutes = chunk_minutes(gap_minutes)
     t = F.col(ts)
-    # Chunks since 1970 on the wall clock; no time zone is involved.
-    per_day = 1440 // minutes
-    chunk = F.unix_date(F.to_date(t)) * per_day + idiv(F.hour(t) * 60 + F.minute(t), minutes)
-    events = timed_events.withColumn("_chunk", chunk)
+    events = timed_events.withColumn("_chunk", wall_clock_chunk(t, gap_minutes))
 
     chunks = events.groupBy("user_id", "_chunk").agg(
         F.min(t).alias("_first_ts"), F.max(t).alias("_last_ts")
@@ -91,6 +87,12 @@ def chunk_minutes(gap_minutes: int) -> int:
     return 1
 
 
+def wall_clock_chunk(t: Column, gap_minutes: int) -> Column:
+    """Number of the chunk that holds ``t``, counted since 1970 on the wall clock; no time zone is involved."""
+    minutes = chunk_minutes(gap_minutes)
+    return F.unix_date(F.to_date(t)) * (1440 // minutes) + idiv(F.hour(t) * 60 + F.minute(t), minutes)
+
+
 def sessionize_by_window(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_datetime") -> DataFrame:
     """The textbook definition with one window per user; used to check :func:`sessionize`."""
     t = F.col(ts)
@@ -112,10 +114,24 @@ def sessionize_by_window(timed_events: DataFrame, gap_minutes: int = 30, ts: str
     )
 
 
-def with_generated_ids(clean_events: DataFrame, sessionized: DataFrame) -> DataFrame:
-    """Clean events with ``session_id_generated`` (NULL for events without a timestamp)."""
-    ids = sessionized.select("event_id", "session_id_generated")
-    return clean_events.join(ids, on="event_id", how="left")
+def session_totals(clean_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row: ``events``, ``untimed_events`` (without a timestamp) and ``sessions``.
+
+    Sessions are counted where they start, on one row per user and half hour, so
+    events are neither numbered nor joined. Events without a timestamp form a row
+    of their own per user, which comes first and starts nothing.
+    """
+    t = F.col("event_datetime")
+    chunks = clean_events.groupBy("user_id", wall_clock_chunk(t, gap_minutes).alias("_chunk")).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    before = F.lag("_last").over(Window.partitionBy("user_id").orderBy(F.col("_chunk").asc_nulls_first()))
+    timed = F.col("_chunk").isNotNull()
+    return chunks.withColumn("_before", before).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("events"),
+        F.coalesce(F.sum(F.when(~timed, F.col("_n"))), F.lit(0)).alias("untimed_events"),
+        F.count_if(timed & gap_starts_session(F.col("_before"), F.col("_first"), gap_minutes)).alias("sessions"),
+    )
 
 
 def session_summary(sessionized: DataFrame) -> DataFrame:
@@ -184,14 +200,17 @@ def session_preview(sessionized: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def user_timeline(sessionized: DataFrame, user_id: int | None = None, n: int = 200) -> DataFrame:
-    """One user's events in time order (default: the smallest user id), first ``n``."""
+def user_timeline(timed_events: DataFrame, user_id: int | None = None, n: int = 200) -> DataFrame:
+    """One user's events with session ids in time order (default: the smallest user id), first ``n``.
+
+    Only the chosen user's events are cut into sessions.
+    """
     if user_id is None:
-        chosen = sessionized.agg(F.min("user_id").alias("user_id"))
-        rows = sessionized.join(chosen, on="user_id", how="left_semi")
+        chosen = timed_events.agg(F.min("user_id").alias("user_id"))
+        rows = timed_events.join(chosen, on="user_id", how="left_semi")
     else:
-        rows = sessionized.filter(F.col("user_id") == F.lit(user_id))
-    return rows.orderBy("event_datetime", "event_id").limit(n).select(
+        rows = timed_events.filter(F.col("user_id") == F.lit(user_id))
+    return sessionize(rows).orderBy("event_datetime", "event_id").limit(n).select(
         "event_id", "user_id", "event_datetime", "event_type", "session_id_generated"
     )
 
@@ -204,16 +223,12 @@ def top_users_by_sessions(sessionized: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def session_overview(events_with_ids: DataFrame) -> DataFrame:
-    """Total clean events, distinct generated sessions and events per session (4 decimals)."""
-    agg = events_with_ids.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("session_id_generated").alias("total_sessions"),
-    )
-    return agg.select(
-        "total_events",
-        "total_sessions",
-        mean_of_counts(F.col("total_events"), F.col("total_sessions")).alias("avg_events_per_session"),
+def session_overview(totals: DataFrame) -> DataFrame:
+    """Total clean events, generated sessions and events per session (4 decimals), from :func:`session_totals`."""
+    return totals.select(
+        F.col("events").alias("total_events"),
+        F.col("sessions").alias("total_sessions"),
+        mean_of_counts(F.col("events"), F.col("sessions")).alias("avg_events_per_session"),
     )
 
 

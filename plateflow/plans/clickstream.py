@@ -47,9 +47,13 @@ class Clickstream:
         return cs
 
     def use(self, name: str, df: DataFrame) -> DataFrame:
-        """Take ``df`` as the table ``name`` instead of deriving it; returns ``df``."""
+        """Take ``df`` as the table ``name`` instead of deriving it; returns ``df``.
+
+        Tables built before are forgotten, so what follows from ``name`` is built on ``df``.
+        """
         self._given[name] = df
-        self.__dict__.pop(name, None)
+        for built in [k for k in self.__dict__ if isinstance(getattr(type(self), k, None), cached_property)]:
+            del self.__dict__[built]
         return df
 
     def _get(self, name: str, build) -> DataFrame:
@@ -88,8 +92,8 @@ class Clickstream:
         return self._get("sessionized_events", lambda: sessions.sessionize(self.timed_events))
 
     @cached_property
-    def events_with_session_ids(self) -> DataFrame:
-        return sessions.with_generated_ids(self.clean_events, self.sessionized)
+    def session_totals(self) -> DataFrame:
+        return sessions.session_totals(self.clean_events)
 
     @cached_property
     def session_sizes(self) -> DataFrame:

@@ -130,7 +130,7 @@ def orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_id_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.session_id_checks(_cs(spark, folder).events_with_session_ids)
+    return quality.session_id_checks(_cs(spark, folder).session_totals)
 
 
 # --- sessions ----------------------------------------------------------------------------
@@ -162,7 +162,7 @@ def session_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.user_timeline(_cs(spark, folder).sessionized)
+    return sessions.user_timeline(_cs(spark, folder).timed_events)
 
 
 def top_users_by_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def session_gap_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_overview(_cs(spark, folder).events_with_session_ids)
+    return sessions.session_overview(_cs(spark, folder).session_totals)
 
 
 # --- funnel --------------------------------------------------------------------------------
