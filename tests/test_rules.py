@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plateflow.functions import combine_datetime, normalize_label, pct, round_ratio, sunday_week_label
 from plateflow.operators import cohorts, funnel, ingest, metrics, quality, sessions
 from plateflow.operators.segments import age_group
+from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.store import merge_by_key
 
 
@@ -79,6 +80,30 @@ def test_session_size_stats_and_median(spark):
     assert med.value == Decimal("3.0000")
 
 
+def test_session_totals_count_untimed_events_but_no_session_for_them(spark):
+    rows = [
+        ("a", 1, "x", ts("2025-01-01 10:00:00")),
+        ("b", 1, "x", ts("2025-01-01 10:30:59")),
+        ("c", 1, "x", ts("2025-01-01 11:01:59")),
+        ("d", 1, "x", None),
+        ("e", 2, "x", None),
+        ("f", 3, "x", ts("2025-01-01 23:50:00")),
+        ("g", 3, "x", ts("2025-01-02 00:10:00")),
+    ]
+    totals = sessions.session_totals(events_df(spark, rows))
+    assert tuple(totals.first()) == (7, 2, 3)
+    assert sessions.session_overview(totals).first().avg_events_per_session == Decimal("2.3333")
+    assert tuple(sessions.session_totals(events_df(spark, [])).first()) == (0, 0, 0)
+
+
+def test_given_tables_replace_what_was_built_before(spark):
+    rows = events_df(spark, [("a", 1, "x", ts("2025-01-01 10:00:00")), ("b", 1, "x", ts("2025-01-01 12:00:00"))])
+    tables = Clickstream.from_frames(spark, clean_events=rows)
+    assert tables.session_sizes.count() == 2
+    tables.use("sessionized_events", tables.sessionized.limit(1))
+    assert tables.session_sizes.count() == 1
+
+
 def test_week_labels_are_sunday_based(spark):
     days = ["2023-01-01", "2024-01-01", "2024-01-08", "2025-01-01"]
     df = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in days], "d date")
