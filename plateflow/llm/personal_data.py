@@ -141,9 +141,9 @@ def revealing_words(docs: DataFrame, mentions: DataFrame, min_texts: int, max_di
     one text.
     """
     spark = docs.sparkSession
-    texts = mentions.groupBy("value", "digest").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
-    values = texts.groupBy("value").agg(F.count(F.lit(1)).alias("of_value")).where(F.col("of_value") >= min_texts)
-    pairs = texts.select("value", F.explode("words").alias("word")).groupBy("value", "word").agg(F.count(F.lit(1)).alias("together"))
+    texts = mentions.select("value", "digest", F.explode("words").alias("word")).distinct()
+    values = mentions.select("value", "digest").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("of_value")).where(F.col("of_value") >= min_texts)
+    pairs = texts.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together"))
     pairs = stage(pairs.where(F.col("together") >= min_texts).join(values, "value"))
     if pairs.isEmpty():
         return pairs.select("value", F.array("word").alias("words"))
@@ -201,8 +201,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = scanned.where("text is not null")
     mentions = found.select("row_no", F.sha2("text", 256).alias("digest"), F.inline("mentions"))
     revealing = stage(revealing_words(rows.select("text"), mentions, min_texts, max_disclosure))
-    words = mentions.select("row_no", "value").distinct().join(revealing, "value").groupBy("row_no").agg(
-        F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
+    words = mentions.select("row_no", "value").distinct().join(revealing, "value").select(
+        "row_no", F.explode("words").alias("word")).groupBy("row_no").agg(F.collect_set("word").alias("words"))
     masked = found.select("row_no", "text", "base_spans").join(words, "row_no", "left").mapInArrow(
         _masked, "row_no long, spans string, masked_text string")
     return scanned.drop("text", "mentions").join(masked, "row_no", "left").drop("row_no").withColumn("spans", F.coalesce("spans", F.lit("")))

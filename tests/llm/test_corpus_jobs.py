@@ -139,6 +139,13 @@ def test_words_that_reveal_an_address(spark):
     assert personal_data(table(spark, [])).count() == 0
 
 
+def test_copies_are_not_gathered_in_lists(spark, monkeypatch):
+    # A list would hold the words of every copy before repeats go. The name and address are made up.
+    monkeypatch.delattr(F, "collect_list")
+    texts = ["zorblatt wrote from zor@example.com"] * 20 + [f"a note {i}" for i in range(20)]
+    assert personal_data(table(spark, texts)).where("n_email = 1").count() == 20
+
+
 def test_mix_reaches_weights(spark):
     rows = [(i, "x" * 100, "en", "big" if i % 10 else "small", "x", 1, 0) for i in range(20_000)] + [(-1, None, "en", None, "x", 1, 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
