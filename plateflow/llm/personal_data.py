@@ -1,6 +1,6 @@
 """Personal data in texts, and words that give it away.
 
-Addresses and numbers are found by their form. Words next to them may reveal the
+Addresses and numbers are found by their form. Words of the same text may reveal the
 same person even when the address is gone, so co-occurrence over the corpus
 measures how much each does: the pointwise mutual information of word and address
 as a share of all the information there is about the address. Words above the
@@ -14,16 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.staging import stage
 from plateflow.llm.words import word_hashes
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on each side of an address or number that count as its context.
-CONTEXT_WORDS = 8
-#: Distinct texts in which a word must stand next to the same value before it can reveal it.
+#: Distinct texts in which a word must stand with the same value before it can reveal it.
 MIN_TEXTS = 3
 #: Share of the information about a value that a word may disclose.
 MAX_DISCLOSURE = 0.8
@@ -71,30 +69,19 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _near(text: str, start: int, end: int) -> str:
-    """The words around a span."""
-    before = _WORD.findall(text[max(0, start - 40 * CONTEXT_WORDS) : start])[-CONTEXT_WORDS:]
-    return " ".join(before + _WORD.findall(text[end : end + 40 * CONTEXT_WORDS])[:CONTEXT_WORDS])
-
-
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, spans, texts, values, near = [], [], [], [], []
+        counts, spans, texts, values = [], [], [], []
         for x in batch["text"]:
             text = x.as_py() or ""
             found = find_spans(text)
             counts.append([sum(k == kind for _, k, _ in found) for kind in range(4)])
             spans.append(",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in found))
             texts.append(text if found else None)
-            values.append([f"{KINDS[k]}:{text[s:e].lower()}" for s, k, e in found])
-            near += [_near(text, s, e) for s, _, e in found]
-        hashes, begins = word_hashes(pa.array(near, pa.string()))
-        words = iter([hashes[i:j].view(np.int64).tolist() for i, j in zip(begins[:-1], begins[1:], strict=True)])
-        mentions = [[{"value": v, "words": next(words)} for v in own] for own in values]
-        kind = pa.list_(pa.struct([("value", pa.string()), ("words", pa.list_(pa.int64()))]))
+            values.append(sorted({f"{KINDS[k]}:{text[s:e].lower()}" for s, k, e in found}))
         columns = {f"n_{k}": pa.array([c[i] for c in counts], pa.int64()) for i, k in enumerate(KINDS)}
         yield pa.RecordBatch.from_pydict({"id": batch["id"], **columns, "base_spans": spans, "text": pa.array(texts, pa.string()),
-                                          "mentions": pa.array(mentions, kind)})
+                                          "values": pa.array(values, pa.list_(pa.string()))})
 
 
 def _word_documents(bits: int):
@@ -122,39 +109,58 @@ def _word_documents(bits: int):
     return run
 
 
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of each text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            hashes, begins = word_hashes(part["text"])
+            sets = [np.unique(hashes[i:j]) for i, j in zip(begins[:-1], begins[1:], strict=True)]
+            yield pa.RecordBatch.from_pydict({"key": np.repeat(part["key"].to_numpy(), [len(x) for x in sets]),
+                                              "word": np.concatenate(sets).view(np.int64)})
+
+
 def _matched(wanted: pa.Table, counted: pa.Table) -> pa.Table:
     """How many documents have each wanted word."""
-    words = np.unique(wanted["word"].to_numpy().view(np.uint64))
+    words = np.sort(wanted["word"].to_numpy().view(np.uint64))
     total = np.zeros(len(words), np.int64)
-    for x, n in zip(counted["words"], counted["counts"], strict=True):
+    for x, n in zip(counted["words"], counted["counts"], strict=True) if len(words) else ():
         have = np.frombuffer(x.as_py(), np.uint64)
-        at = np.minimum(np.searchsorted(have, words), len(have) - 1)
-        total += np.where(have[at] == words, np.frombuffer(n.as_py(), "<u4")[at], 0)
+        at = np.minimum(np.searchsorted(words, have), len(words) - 1)
+        same = words[at] == have
+        total[at[same]] += np.frombuffer(n.as_py(), "<u4")[same]
     return pa.table({"word": words.view(np.int64), "documents": total})
 
 
-def revealing_words(docs: DataFrame, mentions: DataFrame, min_texts: int, max_disclosure: float) -> DataFrame:
-    """Words that disclose too much about a value: value and the array words.
+def revealing_words(docs: DataFrame, found: DataFrame, min_texts: int, max_disclosure: float) -> DataFrame:
+    """Words that disclose too much about a value in the same text: the text's key and the array words.
 
-    ``docs`` has the column ``text``; ``mentions`` has a row for each value in a
-    document: value, words near it and a digest of the text. Copies of a text are
-    one text.
+    ``docs`` has the columns key and text; ``found`` has the rows with values, and
+    the array ``values``. Equal texts have equal keys and are one text.
     """
     spark = docs.sparkSession
-    texts = mentions.select("value", "digest", F.explode("words").alias("word")).distinct()
-    values = mentions.select("value", "digest").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("of_value")).where(F.col("of_value") >= min_texts)
-    pairs = texts.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together"))
-    pairs = stage(pairs.where(F.col("together") >= min_texts).join(values, "value"))
-    if pairs.isEmpty():
-        return pairs.select("value", F.array("word").alias("words"))
+    n = docs.count()
+    mentions = found.select("key", F.explode("values").alias("value")).distinct()
+    # Values that stand in the same texts are revealed by the same words, so they are judged as one.
+    values = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("of_value"), F.bit_xor("key").alias("texts"))
+    held = mentions.join(values, "value").select("key", "of_value", "texts").distinct()
+
     bits = 2 + int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
-    wanted = pairs.select("word", F.shiftrightunsigned("word", 64 - bits).alias("shard")).distinct()
-    counted = docs.mapInArrow(_word_documents(bits), "shard long, words binary, counts binary")
+    words = found.select("key", "text").dropDuplicates(["key"]).mapInArrow(_text_words, "key long, word long")
+    wanted = words.select("word").distinct().withColumn("shard", F.shiftrightunsigned("word", 64 - bits))
+    counted = docs.select("text").mapInArrow(_word_documents(bits), "shard long, words binary, counts binary")
     documents = wanted.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(_matched, "word long, documents long")
-    n = docs.count()
-    information = F.log(F.col("together") * n / (F.greatest("documents", "together") * F.col("of_value")))
-    share = information / F.log(F.lit(float(n)) / F.col("of_value"))
-    return pairs.join(documents, "word").where(share > max_disclosure).groupBy("value").agg(F.collect_set("word").alias("words"))
+
+    def reveals(together: Column) -> Column:
+        """Whether the information that word and value share is too large a part of that about the value."""
+        chance = F.col("of_value") / n
+        return (together >= min_texts) & (together / F.greatest("documents", together) > F.pow(chance, F.lit(1 - max_disclosure)))
+
+    # Most words are too frequent to reveal a value even if they stood in all of its texts.
+    pairs = stage(words.join(documents, "word").join(held, "key").where(reveals(F.least("of_value", "documents"))))
+    same = ["of_value", "texts", "word"]
+    revealing = pairs.groupBy(*same, "documents").agg(F.count(F.lit(1)).alias("together")).where(reveals(F.col("together")))
+    return pairs.join(revealing.select(*same), same).groupBy("key").agg(F.collect_set("word").alias("words"))
 
 
 def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +202,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kind = rows.schema["id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS)
     scanned = stage(rows.mapInArrow(_scanned, f"id {kind}, {counts}, base_spans string, text string, "
-                                              "mentions array<struct<value: string, words: array<bigint>>>")
-                    .withColumn("row_no", F.monotonically_increasing_id()))
+                                              "values array<string>")
+                    .withColumns({"row_no": F.monotonically_increasing_id(), "key": F.xxhash64("text")}))
     found = scanned.where("text is not null")
-    mentions = found.select("row_no", F.sha2("text", 256).alias("digest"), F.inline("mentions"))
-    revealing = stage(revealing_words(rows.select("text"), mentions, min_texts, max_disclosure))
-    words = mentions.select("row_no", "value").distinct().join(revealing, "value").select(
-        "row_no", F.explode("words").alias("word")).groupBy("row_no").agg(F.collect_set("word").alias("words"))
-    masked = found.select("row_no", "text", "base_spans").join(words, "row_no", "left").mapInArrow(
+    keyed = rows.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    words = stage(revealing_words(keyed, found, min_texts, max_disclosure))
+    masked = found.select("row_no", "key", "text", "base_spans").join(words, "key", "left").mapInArrow(
         _masked, "row_no long, spans string, masked_text string")
-    return scanned.drop("text", "mentions").join(masked, "row_no", "left").drop("row_no").withColumn("spans", F.coalesce("spans", F.lit("")))
+    return scanned.drop("text", "values", "key").join(masked, "row_no", "left").drop("row_no").withColumn("spans", F.coalesce("spans", F.lit("")))
