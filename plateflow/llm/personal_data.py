@@ -121,7 +121,7 @@ def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matched(wanted: pa.Table, counted: pa.Table) -> pa.Table:
-    """How many documents have each wanted word."""
+    """How many texts have each wanted word."""
     words = np.sort(wanted["word"].to_numpy().view(np.uint64))
     total = np.zeros(len(words), np.int64)
     for x, n in zip(counted["words"], counted["counts"], strict=True) if len(words) else ():
@@ -139,7 +139,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, min_texts: int, max_discl
     the array ``values``. Equal texts have equal keys and are one text.
     """
     spark = docs.sparkSession
-    n = docs.count()
+    n = docs.select("key").distinct().count()
     mentions = found.select("key", F.explode("values").alias("value")).distinct()
     # Values that stand in the same texts are revealed by the same words, so they are judged as one.
     values = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("of_value"), F.bit_xor("key").alias("texts"))
@@ -148,7 +148,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, min_texts: int, max_discl
     bits = 2 + int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
     words = found.select("key", "text").dropDuplicates(["key"]).mapInArrow(_text_words, "key long, word long")
     wanted = words.select("word").distinct().withColumn("shard", F.shiftrightunsigned("word", 64 - bits))
-    counted = docs.select("text").mapInArrow(_word_documents(bits), "shard long, words binary, counts binary")
+    counted = docs.dropDuplicates(["key"]).select("text").mapInArrow(_word_documents(bits), "shard long, words binary, counts binary")
     documents = wanted.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(_matched, "word long, documents long")
 
     def reveals(together: Column) -> Column:

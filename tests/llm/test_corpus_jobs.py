@@ -153,6 +153,13 @@ def test_words_far_from_an_address_reveal_it(spark):
     assert all("term:0:8" in r.spans.split(",") for r in found)
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # The name and address are made up.
+    texts = [f"zorblatt {i} zor@example.com" for i in range(4)] * 30 + [f"a note from today {i}" for i in range(60)]
+    found = personal_data(table(spark, texts)).where("n_email = 1").collect()
+    assert len(found) == 120 and all("term:0:8" in r.spans.split(",") for r in found)
+
+
 def test_mix_reaches_weights(spark):
     rows = [(i, "x" * 100, "en", "big" if i % 10 else "small", "x", 1, 0) for i in range(20_000)] + [(-1, None, "en", None, "x", 1, 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
