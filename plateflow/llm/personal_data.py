@@ -21,8 +21,6 @@ from plateflow.llm.staging import stage
 from plateflow.llm.words import word_hashes
 
 KINDS = ("email", "ip", "card", "phone")
-#: Distinct texts in which a word must stand with the same value before it can reveal it.
-MIN_TEXTS = 3
 #: Share of the information about a value that a word may disclose.
 MAX_DISCLOSURE = 0.8
 
@@ -132,11 +130,14 @@ def _matched(wanted: pa.Table, counted: pa.Table) -> pa.Table:
     return pa.table({"word": words.view(np.int64), "documents": total})
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, min_texts: int, max_disclosure: float) -> DataFrame:
+def revealing_words(docs: DataFrame, found: DataFrame, max_disclosure: float) -> DataFrame:
     """Words that disclose too much about a value in the same text: the text's key and the array words.
 
     ``docs`` has the columns key and text; ``found`` has the rows with values, and
-    the array ``values``. Equal texts have equal keys and are one text.
+    the array ``values``. Equal texts have equal keys and are one text. How likely a
+    value is where a word stands is smoothed by one more text with the word, which
+    has the value no more often than any text: so values seen only once are judged
+    too, and a word needs fewer other texts to be harmless the less is known of it.
     """
     spark = docs.sparkSession
     n = docs.select("key").distinct().count()
@@ -154,7 +155,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, min_texts: int, max_discl
     def reveals(together: Column) -> Column:
         """Whether the information that word and value share is too large a part of that about the value."""
         chance = F.col("of_value") / n
-        return (together >= min_texts) & (together / F.greatest("documents", together) > F.pow(chance, F.lit(1 - max_disclosure)))
+        return (together + chance) / (F.col("documents") + 1) > F.pow(chance, F.lit(1 - max_disclosure))
 
     # Most words are too frequent to reveal a value even if they stood in all of its texts.
     pairs = stage(words.join(documents, "word").join(held, "key").where(reveals(F.least("of_value", "documents"))))
@@ -190,7 +191,7 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  min_texts: int = MIN_TEXTS, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
+                  max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """One row per input row: id, n_email, n_ip, n_card, n_phone, base_spans, spans and masked_text.
 
     ``base_spans`` lists what has the form of personal data as kind:start:end, in
@@ -206,7 +207,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     .withColumns({"row_no": F.monotonically_increasing_id(), "key": F.xxhash64("text")}))
     found = scanned.where("text is not null")
     keyed = rows.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    words = stage(revealing_words(keyed, found, min_texts, max_disclosure))
+    words = stage(revealing_words(keyed, found, max_disclosure))
     masked = found.select("row_no", "key", "text", "base_spans").join(words, "key", "left").mapInArrow(
         _masked, "row_no long, spans string, masked_text string")
     return scanned.drop("text", "values", "key").join(masked, "row_no", "left").drop("row_no").withColumn("spans", F.coalesce("spans", F.lit("")))

@@ -160,6 +160,14 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert len(found) == 120 and all("term:0:8" in r.spans.split(",") for r in found)
 
 
+def test_values_seen_once_are_judged(spark):
+    # The name and address are made up.
+    texts = ["a note from zorblatt today zor@example.com"] + [f"a note from today {i}" for i in range(100)]
+    found = {r.id: r for r in personal_data(table(spark, texts)).collect()}
+    assert found[0].masked_text == "a note from [TERM] today [EMAIL]"
+    assert all(found[i].spans == "" for i in range(1, 101))
+
+
 def test_mix_reaches_weights(spark):
     rows = [(i, "x" * 100, "en", "big" if i % 10 else "small", "x", 1, 0) for i in range(20_000)] + [(-1, None, "en", None, "x", 1, 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
