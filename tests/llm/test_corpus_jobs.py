@@ -93,6 +93,18 @@ def test_quality_separates_held_out_text(spark):
     assert quality_scores(docs.limit(0), trusted).count() == 0
 
 
+def test_clean_text_of_rare_languages_stays(spark):
+    rng = random.Random(9)
+    rows = []
+    for lang, n in (("en", 400), ("xx", 60), ("yy", 60), (None, 40)):
+        own = [f"{lang}{i}" for i in range(200)]
+        rows += [(len(rows) + i, " ".join(rng.choice(own) for _ in range(rng.randint(20, 90))), lang, "a", "x", 1, 0) for i in range(n)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    trusted = docs.where("lang = 'en' or doc_id between 400 and 405").select("doc_id")
+    lost = quality_scores(docs, trusted).where("not kept and coalesce(lang, '') <> 'en'").count()
+    assert lost <= 3
+
+
 def test_shared_lines_go_and_others_stay(spark):
     rows = [(i, f"own line {i}\n Menu \n\nnine sites" if i < 9 else f"own line {i}\nMenu", "en", f"s{i}", "x", 1, 0) for i in range(12)]
     rows += [(99, "Menu\nMenu", "en", None, "x", 1, 0), (100, None, "en", "s1", "x", 1, 0), (None, "Menu\nx", "en", "s1", "x", 1, 0)]
