@@ -29,8 +29,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share nearly all runs of five words, keep the one with the smallest id."""
-    return drop_near_copies(docs)
+    """Of documents that share at least four fifths of their runs of five words, keep the one with the smallest id."""
+    return drop_near_copies(docs, min_percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,21 +26,24 @@ from plateflow.llm.staging import free_name, stage
 from plateflow.llm.words import mix, shingle_hashes, word_hashes
 
 REGISTERS = 256
-#: Registers per band. Sets with a similarity of 0.85 share one of the 32 bands with
-#: a probability of 0.9999, those with 0.5 with one of 0.1.
-BAND = 8
+#: How often two sets that are just similar enough may agree in no band of registers.
+MISSED = 1e-4
 #: Spacing, rate and largest value of the registers; made for sets of up to 10**18 members.
 SPACING, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 #: Documents per block of a cluster.
 BLOCK = 128
-#: How far below the threshold an estimate may lie: five times its standard error.
-SLACK = 0.11
 
 _FACTORS = np.random.default_rng(85).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 #: Shingles that are sketched at once.
 _STEP = 1 << 16
 
 
+def band_width(min_percent: int) -> int:
+    """Registers per band: as many as still bring sets of this similarity together, all but ``MISSED`` of them."""
+    same = min_percent / 100
+    return max((k for k in range(1, REGISTERS // 8 + 1) if (1 - same**k) ** (REGISTERS // k) <= MISSED), default=1)
+
+
 def _distinct(shingles: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sets = [np.unique(shingles[i:j]) for i, j in zip(begins[:-1], begins[1:], strict=True)]
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -146,6 +149,9 @@ def _with_sets(shingle: int):
 
 
 def _linked(min_percent: int):
+    # Estimates may lie below the threshold by five times their standard error.
+    least = min_percent / 100 - 5 * max(0.022, (min_percent / 100 * (1 - min_percent / 100) / REGISTERS) ** 0.5)
+
     def run(group: pa.Table) -> pa.Table:
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
         block, ids = group["block"].to_numpy(), group["id"].to_numpy()
@@ -157,7 +163,7 @@ def _linked(min_percent: int):
             sizes = np.array([len(s) for s in sets])
             registers = np.stack([np.frombuffer(x.as_py(), np.uint16) for x in group["registers"]])
             likely = joint_similarity(registers[left], registers[right], sizes[left], sizes[right])
-            likely = likely >= min_percent / 100 - SLACK
+            likely = likely >= least
             if low == high:
                 likely = np.triu(likely, 1)
             rows, cols = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
@@ -189,9 +195,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = stage(sketches.where("n_shingles > 0 and id is not null").groupBy(*same_set)
                     .agg(F.min(F.struct("id", "registers")).alias("first")).select(*same_set, "first.*"))
 
+    width = band_width(min_percent)
     bands = F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * 2 * BAND + 1, F.lit(2 * BAND))))
+        F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)),
+        lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * 2 * width + 1, F.lit(2 * width))))
     keys = classes.select("id", F.explode(bands).alias("key"))
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     cluster = components(keys.join(heads, "key").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")))

@@ -11,7 +11,7 @@ import pytest
 
 from plateflow.llm.components import components
 from plateflow.llm.exact_duplicates import drop_exact_copies, exact_copies
-from plateflow.llm.near_duplicates import drop_near_copies, near_copies
+from plateflow.llm.near_duplicates import REGISTERS, band_width, drop_near_copies, near_copies
 from plateflow.llm.vector_duplicates import vector_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +93,23 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.kept == (i == want[i]) and r.n_shingles == len(sets[i]) for i, r in found.items())
 
 
+def test_pipeline_drops_near_copies_from_four_fifths(spark):
+    import corpus_pipeline
+
+    # Four changed words leave 176 of 216 runs of five words in common, six leave 166 of 226.
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join("new" + w if i % 30 == 10 and i < 30 * n else w for i, w in enumerate(words)) for n in (0, 4, 6)]
+    docs = spark.createDataFrame([(i, t, None, None, 5) for i, t in enumerate(texts)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs.where("doc_id < 2"), "").collect()] == [0]
+    assert corpus_pipeline.keep_one_near_copy(spark, docs.where("doc_id <> 1"), "").count() == 2
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_similar_sets_share_a_band(percent):
+    width = band_width(percent)
+    assert (1 - (percent / 100) ** width) ** (REGISTERS // width) <= 1e-4
+
+
 def test_vector_copies_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((30, 16))
