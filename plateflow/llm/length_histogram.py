@@ -73,11 +73,13 @@ def length_histogram(docs: DataFrame, ranks_path: str, text_col: str = "text", g
 def at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
     """Per group and context limit: documents that fit, and tokens left when longer ones are cut."""
     wanted = histogram.sparkSession.createDataFrame([(x,) for x in limits], "context_limit long")
-    below = histogram.join(F.broadcast(wanted), F.col("n_tokens") <= F.col("context_limit"), "right")
-    last = below.groupBy("context_limit", "group").agg(F.max_by(
-        F.struct("n_tokens", "fitting", "truncated_tokens", "all_documents"), "n_tokens").alias("x"))
-    more = (F.col("x.all_documents") - F.col("x.fitting")) * (F.col("context_limit") - F.col("x.n_tokens"))
-    return last.where("x is not null").select("context_limit", "group", "x.fitting", (F.col("x.truncated_tokens") + more).alias("truncated_tokens"))
+    fits = F.when(F.col("n_tokens") <= F.col("context_limit"), F.col("n_tokens"))
+    last = histogram.crossJoin(F.broadcast(wanted)).groupBy("context_limit", "group").agg(
+        F.max_by(F.struct("n_tokens", "fitting", "truncated_tokens"), fits).alias("x"), F.max("all_documents").alias("all_documents"))
+    more = (F.col("all_documents") - F.col("x.fitting")) * (F.col("context_limit") - F.col("x.n_tokens"))
+    # Where no document fits, each is cut to the limit.
+    return last.select("context_limit", "group", F.coalesce("x.fitting", F.lit(0)).alias("fitting"), F.coalesce(
+        F.col("x.truncated_tokens") + more, F.col("all_documents") * F.col("context_limit")).alias("truncated_tokens"))
 
 
 def length_quantiles(histogram: DataFrame, shares: list[float]) -> DataFrame:

@@ -129,6 +129,12 @@ def test_lengths_at_any_limit(spark):
     assert encoded_length(encode, long, 10) == len(encode(long))
 
 
+def test_limits_below_the_shortest_document(spark):
+    histogram = length_histogram(table(spark, ["the cat sat", "the cat sat on a mat"]), tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = {r.context_limit: (r.fitting, r.truncated_tokens) for r in at_limits(histogram, [2, 4]).collect()}
+    assert found == {2: (0, 4), 4: (1, 7)}
+
+
 def test_personal_data_by_form():
     text = "a@b.co, x@y and 10.0.0.255 or 1.2.3.256; 4111 1111-1111 1111 +1 (375) 555-4393"
     assert [text[s:e] for s, _, e in find_spans(text)] == ["a@b.co", "10.0.0.255", "4111 1111-1111 1111", "+1 (375) 555-4393"]
