@@ -141,6 +141,9 @@ def revealing_words(docs: DataFrame, found: DataFrame, max_disclosure: float) ->
     """
     spark = docs.sparkSession
     n = docs.select("key").distinct().count()
+    # Only texts that have copies are shuffled to leave one of each; written, so that few keys are known to be few.
+    copied = stage(docs.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("key"))
+    texts = docs.join(copied, "key", "left_anti").unionByName(docs.join(copied, "key", "left_semi").dropDuplicates(["key"]))
     mentions = found.select("key", F.explode("values").alias("value")).distinct()
     # Values that stand in the same texts are revealed by the same words, so they are judged as one.
     values = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("of_value"), F.bit_xor("key").alias("texts"))
@@ -149,7 +152,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, max_disclosure: float) ->
     bits = 2 + int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
     words = found.select("key", "text").dropDuplicates(["key"]).mapInArrow(_text_words, "key long, word long")
     wanted = words.select("word").distinct().withColumn("shard", F.shiftrightunsigned("word", 64 - bits))
-    counted = docs.dropDuplicates(["key"]).select("text").mapInArrow(_word_documents(bits), "shard long, words binary, counts binary")
+    counted = texts.select("text").mapInArrow(_word_documents(bits), "shard long, words binary, counts binary")
     documents = wanted.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(_matched, "word long, documents long")
 
     def reveals(together: Column) -> Column:
