@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from plateflow.llm.backoff_scores import backoff_scores
 from plateflow.llm.boilerplate_lines import drop_shared_lines
 from plateflow.llm.exact_duplicates import exact_copies
+from plateflow.llm.fill_in_middle import rearranged, restored
+from plateflow.llm.importance_sampling import importance_ranks
 from plateflow.llm.length_histogram import length_histogram
 from plateflow.llm.near_duplicates import near_copies
 from plateflow.llm.packing import pack_examples
@@ -87,3 +89,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_examples(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents ranked by how much their words resemble those of the benchmark; a tenth is drawn."""
+    ranks = importance_ranks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), max_words=1)
+    return ranks.withColumnRenamed("id", "doc_id")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents are cut to have their middle moved to the end, with digests of the result and of the text rebuilt from it."""
+    new = read(spark, folder, "documents").select("doc_id", rearranged(F.col("doc_id"), F.col("text")).alias("new")).select("doc_id", "new.*")
+    return new.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
