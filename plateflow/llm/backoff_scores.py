@@ -32,8 +32,8 @@ _END = np.uint64(0x5DEECE66D1CE4E5B)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Weight of a failure arc, as a number of imagined occurrences of its state.
 PRIOR = 500.0
-#: Texts per batch, in bytes.
-BATCH_BYTES = 12 << 20
+#: Texts per batch, and texts per shard of counts, in bytes.
+BATCH_BYTES, SHARD_BYTES = 12 << 20, 32 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,13 +68,18 @@ def _shard_cuts(grams: np.ndarray, shards: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(grams, bounds), [len(grams)]))
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    """32-bit counts with equal bytes side by side, which shuffles compress well."""
-    return np.minimum(counts, 2**32 - 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(counts: np.ndarray, kind: str) -> bytes:
+    """Counts of the type ``kind`` with equal bytes side by side, which shuffles compress well."""
+    return counts.astype(kind).view(np.uint8).reshape(len(counts), -1).T.tobytes() if len(counts) else b""
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+#: Counts within one batch of text, and sums over the corpus.
+_PART, _SUM = "<u4", "<u8"
 
 
 def _short(grams: np.ndarray) -> bytes:
@@ -99,7 +104,7 @@ def _asked(order: int, shards: int):
             counts = np.bincount(where[learned], minlength=len(distinct))
             cuts = _shard_cuts(distinct, shards)
             pack = _short if n > 1 else np.ndarray.tobytes
-            rows += [(s, group["batch"][0].as_py(), n, pack(distinct[i:j]), _pack(counts[i:j]))
+            rows += [(s, group["batch"][0].as_py(), n, pack(distinct[i:j]), _pack(counts[i:j], _PART))
                      for s, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
         names = ("shard", "batch", "n", "grams", "counts")
         types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
@@ -118,13 +123,13 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = rows.filter(pa.array(lengths == n))
         grams = [_long(x.as_py()) if n > 1 else np.frombuffer(x.as_py(), np.uint64) for x in part["grams"]]
         distinct, where = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.concatenate([_unpack(x.as_py()) for x in part["counts"]])
+        counts = np.concatenate([_unpack(x.as_py(), _PART) for x in part["counts"]])
         total = np.bincount(where, weights=counts, minlength=len(distinct))[where]
         answers = np.split(total, np.cumsum([len(g) for g in grams])[:-1])
         for shard, batch, answer in zip(part["shard"], part["batch"], answers, strict=True):
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard.as_py()], pa.int32()), "batch": pa.array([batch.as_py()], pa.int64()),
-                "n": pa.array([n], pa.int32()), "counts": pa.array([_pack(answer)], pa.binary())})
+                "n": pa.array([n], pa.int32()), "counts": pa.array([_pack(answer, _SUM)], pa.binary())})
 
 
 def _word_counts(shards: int):
@@ -135,7 +140,7 @@ def _word_counts(shards: int):
         return pa.RecordBatch.from_pydict({
             "shard": pa.array(range(shards), pa.int32()),
             "grams": pa.array([distinct[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
-            "counts": pa.array([_pack(counts[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+            "counts": pa.array([_pack(counts[i:j], _PART) for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -155,7 +160,7 @@ def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := list(batches):
         rows = pa.Table.from_batches(parts)
         words = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in rows["grams"]])
-        counts = np.concatenate([_unpack(x.as_py()) for x in rows["counts"]])
+        counts = np.concatenate([_unpack(x.as_py(), _PART) for x in rows["counts"]])
         distinct, where = np.unique(words, return_inverse=True)
         total = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.int64)
         yield pa.RecordBatch.from_pydict({
@@ -185,7 +190,7 @@ def _scored(order: int, total: int, words: int, discount: float, prior: float):
         found = []
         for n, grams in enumerate(_grams(tokens, sizes, order), 1):
             rows = np.flatnonzero(lengths == n)
-            own = [_unpack(answers["counts"][int(i)].as_py()) for i in rows[np.argsort(shard[rows])]]
+            own = [_unpack(answers["counts"][int(i)].as_py(), _SUM) for i in rows[np.argsort(shard[rows])]]
             found.append(np.concatenate(own)[np.unique(grams, return_inverse=True)[1]].astype(np.float64) * (grams != 0))
         starts = np.cumsum(sizes) - sizes
         ends = found[0][starts[0] + sizes[0] - 1]  # how often training texts ended, and so began
@@ -220,7 +225,8 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     fold = F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), (fold != held_out_fold).alias("train"))
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     sums = (rows.where("train").select("text").mapInArrow(_word_counts(shards), "shard int, grams binary, counts binary")
             .repartitionById(shards, F.col("shard"))
             .mapInArrow(_word_totals, "tokens long, words long, once long, twice long")
@@ -228,7 +234,6 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total, words, once, twice = sums
     discount = (once + 1) / (once + 2 * twice + 2)
 
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     spread = F.xxhash64(F.col("id"), F.length("text"), F.substring("text", 1, 64))
     batched = rows.withColumn("batch", F.pmod(spread, F.lit(max(shards, size // BATCH_BYTES))))
     asked = batched.groupBy("batch").applyInArrow(

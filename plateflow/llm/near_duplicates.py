@@ -130,7 +130,7 @@ def _sketched(shingle: int):
             more = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(members ^ np.uint64(85)), dtype=np.uint64)))
             registers = sketch(members, begins)
             yield pa.RecordBatch.from_pydict({
-                "id": batch["id"],
+                "id": batch["id"], "text_key": batch["text_key"],
                 "n_shingles": np.diff(begins),
                 "sum_1": (ends[begins[1:]] - ends[begins[:-1]]).view(np.int64),
                 "sum_2": (more[begins[1:]] - more[begins[:-1]]).view(np.int64),
@@ -177,23 +177,20 @@ def _linked(min_percent: int):
     return run
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                shingle: int = 5, min_percent: int = 85) -> DataFrame:
-    """One row per input row: id, n_shingles, component_id and kept.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, min_percent: int) -> DataFrame:
+    """One row per input row: id, text_key, n_shingles, component_id and leader, the text_key of the row that stays.
 
-    Two documents are linked when their sets of distinct word shingles have at
-    least ``min_percent`` percent of their union in common. A component is named
-    after its smallest id, which is the one kept. A text with fewer words than a
-    shingle is one shingle; a null text or one without words is linked with
-    nothing and kept, as is a row without an id. Rows that repeat an id get equal
-    results. Ids are integers; other columns are ignored.
+    ``text_key`` tells apart rows that share an id; ``leader`` is null where the row is linked with nothing.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     sketches = stage(texts.mapInArrow(
-        _sketched(shingle), "id long, n_shingles long, sum_1 long, sum_2 long, registers binary"))
+        _sketched(shingle), "id long, text_key long, n_shingles long, sum_1 long, sum_2 long, registers binary"))
     same_set = ["n_shingles", "sum_1", "sum_2"]
-    classes = stage(sketches.where("n_shingles > 0 and id is not null").groupBy(*same_set)
-                    .agg(F.min(F.struct("id", "registers")).alias("first")).select(*same_set, "first.*"))
+    firsts = stage(sketches.where("n_shingles > 0 and id is not null").groupBy(*same_set)
+                   .agg(F.min(F.struct("id", "text_key", "registers")).alias("first"))
+                   .select(*same_set, F.col("first.id").alias("first_id"), "first.text_key", "first.registers"))
+    # A class is named by a number of its own, since rows with equal ids may have different texts.
+    classes = stage(firsts.withColumn("id", F.monotonically_increasing_id()))
 
     width = band_width(min_percent)
     bands = F.transform(
@@ -207,8 +204,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = cluster.join(size, "component").select(
         F.col("node").alias("id"), "component", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    members = members.join(classes.select("id", "registers"), "id")
-    full = texts.join(members, "id").dropDuplicates(["id"]).mapInArrow(
+    members = members.join(classes.select("id", "first_id", "text_key", "registers"), "id")
+    of_first = texts.withColumnRenamed("id", "first_id").join(members, ["first_id", "text_key"]).drop("first_id", "text_key")
+    full = of_first.dropDuplicates(["id"]).mapInArrow(
         _with_sets(shingle), "id long, component long, blocks int, block int, registers binary, members binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = full.withColumn("other", other).select(
@@ -217,19 +215,42 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     links = pairs.groupBy("component", "low", "high").applyInArrow(_linked(min_percent), "a long, b long")
 
     found = components(links)
-    named = stage(classes.join(found, classes["id"] == found["node"], "left").select(
-        *same_set, F.coalesce("component", "id").alias("component")))
-    joined = sketches.drop("registers").join(named, same_set, "left")
-    return joined.select(
+    named = classes.join(found, classes["id"] == found["node"], "left").select(
+        *same_set, "first_id", "text_key", F.coalesce("component", "id").alias("component"))
+    least = named.groupBy("component").agg(F.min(F.struct("first_id", "text_key")).alias("least"))
+    of_class = stage(named.join(least, "component").select(
+        *same_set, F.col("least.first_id").alias("component_id"), F.col("least.text_key").alias("leader")))
+    return sketches.drop("registers").join(of_class, same_set, "left")
+
+
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                shingle: int = 5, min_percent: int = 85) -> DataFrame:
+    """One row per input row: id, n_shingles, component_id and kept.
+
+    Two documents are linked when their sets of distinct word shingles have at
+    least ``min_percent`` percent of their union in common. A component is named
+    after its smallest id, which is the one kept. A text with fewer words than a
+    shingle is one shingle; a null text or one without words is linked with
+    nothing and kept, as is a row without an id. Rows that repeat an id are
+    grouped by their own texts. Ids are integers; other columns are ignored.
+    """
+    return _grouped(docs, id_col, text_col, shingle, min_percent).select(
         "id", "n_shingles",
-        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 5, min_percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_copies` keeps, with all their columns; one row for a repeated id."""
-    kept_id = free_name(docs, "kept_id")
-    kept = near_copies(docs, id_col, text_col, shingle, min_percent).where("kept and id is not null")
-    with_id = docs.join(kept.select(F.col("id").alias(kept_id)), F.col(id_col) == F.col(kept_id), "left_semi")
-    return with_id.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+    """``docs`` with one row left of each group that :func:`near_copies` finds, with all its columns.
+
+    Of rows that repeat both id and text one stays; rows that share only their id
+    are dropped only as near copies. Rows without an id all stay.
+    """
+    kept_id, kept_key, key = (free_name(docs, x) for x in ("kept_id", "kept_key", "text_key"))
+    leads = (F.col("id") == F.coalesce("component_id", "id")) & (F.col("text_key") == F.coalesce("leader", "text_key"))
+    kept = _grouped(docs, id_col, text_col, shingle, min_percent).where(leads).select(
+        F.col("id").alias(kept_id), F.col("text_key").alias(kept_key)).distinct()
+    same = (F.col(id_col) == F.col(kept_id)) & (F.col(key) == F.col(kept_key))
+    with_id = docs.withColumn(key, F.xxhash64(text_col)).join(kept, same, "left_semi").dropDuplicates([id_col, key])
+    return with_id.drop(key).unionByName(docs.where(F.col(id_col).isNull()))

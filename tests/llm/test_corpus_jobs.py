@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from plateflow.llm import backoff_scores as backoff_scores_module
 from plateflow.llm import words
 from plateflow.llm.backoff_scores import PRIOR, backoff_scores
 from plateflow.llm.boilerplate_lines import drop_shared_lines
@@ -23,6 +24,7 @@ from plateflow.llm.packing import WordTokenizer, pack_examples
 from plateflow.llm.personal_data import _emails, find_spans, personal_data
 from plateflow.llm.quality import drop_low_quality, quality_scores
 from plateflow.llm.queries import tokenizer_file
+from plateflow.llm import source_mix
 from plateflow.llm.source_mix import mix_sources
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,6 +74,16 @@ def test_backoff_scores_match_a_plain_automaton(spark, order):
         assert row.score == pytest.approx(score) and row.base_score == pytest.approx(base)
 
 
+def test_sums_of_counts_may_exceed_32_bits():
+    def shard(batch):
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array([0], pa.int32()), "batch": pa.array([batch]), "n": pa.array([1], pa.int32()),
+            "grams": [np.array([5, 9], np.uint64).tobytes()], "counts": [backoff_scores_module._pack(np.array([2**32 - 1, 1]), "<u4")]})
+
+    answers = list(backoff_scores_module._summed(iter([shard(1), shard(2), shard(3)])))
+    assert [backoff_scores_module._unpack(a["counts"][0].as_py(), "<u8").tolist() for a in answers] == [[3 * (2**32 - 1), 3]] * 3
+
+
 def test_backoff_scores_without_rows_or_training(spark):
     assert backoff_scores(table(spark, [])).collect() == []
     held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 1)
@@ -93,6 +105,16 @@ def test_quality_separates_held_out_text(spark):
     assert quality_scores(docs.limit(0), trusted).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rng = random.Random(8)
+    common, rare = [f"w{i}" for i in range(50)], [f"q{i}" for i in range(5000)]
+    good = [" ".join(rng.choice(common) for _ in range(60)) for _ in range(300)]
+    docs = table(spark, good).unionByName(table(spark, [" ".join(rng.choice(rare) for _ in range(60)) for _ in range(20)]))
+    docs = docs.withColumn("trusted_id", F.lit(1)).withColumn("rejected_key", F.lit(2))
+    kept = drop_low_quality(docs, docs.where("doc_id between 100 and 299").select("doc_id")).where("doc_id < 20").collect()
+    assert len(kept) >= 18 and all("w" in r.text for r in kept)
+
+
 def test_clean_text_of_rare_languages_stays(spark):
     rng = random.Random(9)
     rows = []
@@ -124,7 +146,10 @@ def test_lengths_at_any_limit(spark):
     for r in at_limits(histogram, [0, 2, 3, 10_000]).collect():
         assert (r.fitting, r.truncated_tokens) == (sum(n <= r.context_limit for n in lengths), sum(min(n, r.context_limit) for n in lengths))
     assert length_quantiles(histogram, [0.5]).first().n_tokens == sorted(lengths)[3]
-    encode = lambda t: exact.encode(t, add_special_tokens=False).ids
+
+    def encode(text):
+        return exact.encode(text, add_special_tokens=False).ids
+
     long = "some words  in a row, \n and 12 more don't " * 50
     assert encoded_length(encode, long, 10) == len(encode(long))
 
@@ -196,6 +221,11 @@ def test_mix_reaches_weights(spark):
     copies = collections.Counter(r.doc_id for r in mixed.where("source = 'small'").collect())
     for k in (5, 8, 12):  # mean 7.5
         assert sum(n == k for n in copies.values()) / 2000 == pytest.approx(math.exp(-7.5) * 7.5**k / math.factorial(k), abs=0.03)
+    rate = 7.5  # the copies of each document follow from its own random number
+    some = docs.where("doc_id % 500 = 0").select("doc_id", source_mix.uniform(F.col("doc_id"), F.length("text"), F.lit(17), F.lit(1)).alias("u"))
+    for r in some.collect():
+        sums = np.cumsum([math.exp(-rate) * rate**k / math.factorial(k) for k in range(60)])
+        assert copies[r.doc_id] == (sums <= r.u).sum()
     assert mix_sources(docs, weights={"small": 1.0}).count() == pytest.approx(20_000, rel=0.1)  # a mean above one draw
     assert mix_sources(docs.limit(0)).count() == 0 and mix_sources(docs, weights={}).count() == 0
 

@@ -35,7 +35,10 @@ def groups(nodes, links):
 
 def made_up_texts():
     rng = random.Random(5)
-    word = lambda: "".join(rng.choice("abcdefg") for _ in range(rng.randint(1, 6)))
+
+    def word():
+        return "".join(rng.choice("abcdefg") for _ in range(rng.randint(1, 6)))
+
     texts = []
     for _ in range(12):
         words = [word() for _ in range(rng.choice((3, 8, 60, 200)))]
@@ -74,7 +77,17 @@ def test_repeated_rows_leave_one(spark):
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(r.text for r in kept.collect()) == ["a b", "other"]
-    assert drop_near_copies(docs).count() == 1
+    assert sorted(r.text for r in drop_near_copies(docs).collect()) == ["a b", "other"]
+
+
+def test_near_copies_with_one_id_leave_one(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(words[1:]), "something else"]
+    rows = [(7, t, "x", None, 1) for t in texts] + [(7, texts[0], "y", None, 1), (5, "Something  else", "x", None, 1), (None, None, "x", None, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = drop_near_copies(docs).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 5, 7]
+    assert {r.component_id for r in near_copies(docs).where("n_shingles = 1").collect()} == {5}
 
 
 def test_near_copies_match_brute_force(spark):
