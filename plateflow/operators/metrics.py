@@ -50,7 +50,7 @@ def trailing_mean(value: str, window, scale: int) -> Column:
 
 
 def activity_chunks(
-    timed_events: DataFrame, stages: dict[str, tuple[str, ...]], gap_minutes: int = 30
+    timed_events: DataFrame, stages: dict[str, tuple[str, ...]], gap_minutes: int = 30, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Events reduced to one row per day, user and half hour, ready to be summed by day.
 
@@ -58,7 +58,7 @@ def activity_chunks(
     ``active_users`` is 1 on a user's first row of the day. Events of one half
     hour are never a session apart, so a day's sessions follow from the gaps
     between its half hours; no event of another day is needed, and the window
-    sorts at most 48 rows of a user.
+    sorts at most 48 rows of a user. ``keep`` may name ``user_id``.
     """
     t = F.col("event_datetime")
     minutes = chunk_minutes(gap_minutes)
@@ -70,7 +70,7 @@ def activity_chunks(
     )
     before = F.lag("_last").over(Window.partitionBy("activity_date", "user_id").orderBy("_chunk"))
     return chunks.withColumn("_before", before).select(
-        "activity_date", "total_events",
+        "activity_date", *keep, "total_events",
         F.col("_before").isNull().cast("long").alias("active_users"),
         gap_starts_session(F.col("_before"), F.col("_first"), gap_minutes).cast("long").alias("sessions"),
         *stages,

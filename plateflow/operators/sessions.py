@@ -26,12 +26,14 @@ def gap_starts_session(prev, ts, gap_minutes: int):
     return prev.isNull() | (seconds_between(prev, ts) >= (gap_minutes + 1) * 60)
 
 
-def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_datetime") -> DataFrame:
+def sessionize(
+    timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_datetime", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Adds ``prev_event_dt``, ``is_new_session``, ``session_no`` and ``session_id_generated``.
 
     Input: events with a non-NULL ``ts``, ``user_id`` and ``event_id``.
     ``session_no`` counts session starts per user from 1; the generated id is
-    ``<user_id>_<session_no>``. One output row per input event.
+    ``<user_id>_<session_no>``. One output row per input event, with the columns ``keep`` as well.
 
     Events are cut into wall-clock chunks shorter than the gap (half hours for
     the default 30 minutes). Two events of one chunk are always closer than
@@ -66,6 +68,7 @@ def sessionize(timed_events: DataFrame, gap_minutes: int = 30, ts: str = "event_
     first_in_chunk = F.col("_local_prev").isNull()
     session_no = F.col("_session_no").cast("long")
     return joined.select(
+        *keep,
         "event_id",
         "user_id",
         "event_type",

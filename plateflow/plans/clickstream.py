@@ -81,6 +81,11 @@ class Clickstream:
             "clean_orders", lambda: ingest.clean_orders(self.raw.orders, self.clean_users, self.restaurants)
         )
 
+    @cached_property
+    def paid_orders(self) -> DataFrame:
+        """Successful orders with a known time."""
+        return self.clean_orders.filter((F.col("success") == 1) & F.col("order_datetime").isNotNull())
+
     @cached_property
     def timed_events(self) -> DataFrame:
         return self.clean_events.filter(F.col("event_datetime").isNotNull())

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators import ingest, insights, metrics, quality
+from plateflow.operators import drivers, ingest, insights, metrics, quality, visits
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.raw import RawTables
 from plateflow.sources.store import join_path, path_exists, read_table, write_table
@@ -134,6 +134,23 @@ def anomaly_alert_job(spark: SparkSession, clean_folder: str, stage_folder: str)
     return _write(metrics.anomaly_alerts(flags), stage_folder, "anomaly_alerts")
 
 
+def visit_revenue_job(cs: Clickstream, out_folder: str) -> DataFrame:
+    """Writes ``visit_minutes``, ``order_visits`` (every successful order with its visit, or none) and the visits."""
+    minutes = _write(visits.visit_minutes(cs.timed_events), out_folder, "visit_minutes")
+    credited = _write(visits.credit_orders(cs.paid_orders, minutes), out_folder, "order_visits")
+    return _write(visits.visit_revenue(minutes, credited), out_folder, "visit_revenue")
+
+
+def alert_drivers_job(cs: Clickstream, out_folder: str) -> DataFrame:
+    """Writes the days that alerts compare, then what each segment added to every alert.
+
+    The days are written first: they are few, and only their events are read again.
+    """
+    days = _write(drivers.alert_days(cs.daily_anomaly_flags), out_folder, "alert_days")
+    activity = drivers.segment_activity(cs.timed_events, cs.user_segments, days)
+    return _write(drivers.alert_drivers(days, activity), out_folder, "alert_drivers")
+
+
 def insight_rows(cs: Clickstream, created_at: Column) -> DataFrame:
     """The five headline insights as one numbered feed."""
     return insights.insight_feed(

@@ -13,7 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateflow.operators import cohorts, funnel, ingest, insights, maintenance, metrics, quality, segments, sessions
+from plateflow.operators import (
+    cohorts, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, quality, segments, sessions,
+)
 from plateflow.plans import jobs
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources import csv_io
@@ -400,6 +402,27 @@ def insight_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _write(spark, folder, "insights_summary", jobs.insight_rows(cs, cs.created_at()))
 
 
+def visit_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Journey, cart value, orders, revenue and abandonment of every visit (written, with each order's visit)."""
+    return jobs.visit_revenue_job(_cs(spark, folder), _out(spark, folder, "visits"))
+
+
+def outage_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in a row in which a stage of the funnel had less than half its usual events."""
+    return outages.outage_incidents(outages.hourly_stage_events(_cs(spark, folder).timed_events))
+
+
+def alert_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every user segment added to the change behind each platform alert."""
+    return jobs.alert_drivers_job(_cs(spark, folder), _out(spark, folder, "drivers"))
+
+
+def channel_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative revenue per signed-up user by acquisition channel, signup cohort and week."""
+    cs = _cs(spark, folder)
+    return lifetime_value.channel_lifetime_value(cs.cohorts, cs.user_segments, cs.paid_orders)
+
+
 def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages in order into one run folder; returns the row count of every table written."""
     cs = _cs(spark, folder)

@@ -776,6 +776,95 @@ UNION ALL SELECT 'clean_orders', (SELECT count(*) FROM clean_orders),
        (SELECT count(*) FROM clean_orders WHERE restaurant_id IN (SELECT restaurant_id FROM gone))
 """
 
+# A visit's stages in event order spell a text of digits, in which the journey is a pattern.
+VISIT_REVENUE_JOB_SQL = _WITH + """
+, spelled AS (
+  SELECT s.session_id_generated, s.user_id, min(s.event_datetime) AS started, max(s.event_datetime) AS ended,
+         coalesce(string_agg(CASE s.event_type WHEN 'browse_restaurant' THEN '1' WHEN 'view_menu' THEN '2' WHEN 'add_to_cart' THEN '3'
+           WHEN 'start_checkout' THEN '4' WHEN 'payment_success' THEN '5' WHEN 'order_complete' THEN '5' END, ''
+           ORDER BY s.event_datetime, s.event_id), '') AS path,
+         sum(CASE WHEN s.event_type = 'add_to_cart' THEN c.product_price * c.quantity END) AS cart
+  FROM sessionized_events s JOIN clean_events c USING (event_id) GROUP BY 1, 2
+)
+, credited AS (
+  SELECT v.session_id_generated, count(*) AS orders, sum(o.order_value) AS revenue
+  FROM paid_orders o ASOF JOIN spelled v ON o.user_id = v.user_id AND o.order_datetime >= v.started
+  WHERE floor((epoch(o.order_datetime) - epoch(v.ended)) / 60) <= 30 GROUP BY 1
+)
+SELECT v.session_id_generated, v.user_id,
+       CASE WHEN path LIKE '%1%2%3%4%5%' THEN 5 WHEN path LIKE '%1%2%3%4%' THEN 4 WHEN path LIKE '%1%2%3%' THEN 3
+            WHEN path LIKE '%1%2%' THEN 2 WHEN path LIKE '%1%' THEN 1 ELSE 0 END AS journey_depth,
+       coalesce(cart, 0) AS cart_value, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue,
+       path LIKE '%4%' AND path NOT LIKE '%5%' AND orders IS NULL AS abandoned
+FROM spelled v LEFT JOIN credited USING (session_id_generated)
+"""
+OUTAGE_INCIDENTS_SQL = _WITH + """
+, staged AS (
+  SELECT date_trunc('hour', event_datetime) AS hour,
+         CASE WHEN event_type IN ('payment_success', 'order_complete') THEN 'payment' ELSE event_type END AS stage FROM timed
+)
+, calendar AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM staged)
+, stages AS (SELECT unnest(['browse_restaurant', 'view_menu', 'add_to_cart', 'start_checkout', 'payment']) AS stage)
+, counted AS (
+  SELECT stage, hour, (SELECT count(*) FROM staged s WHERE s.stage = g.stage AND s.hour = c.hour) AS events
+  FROM calendar c CROSS JOIN stages g
+)
+, compared AS (
+  SELECT a.stage, a.hour, a.events, sum(b.events) AS usual, count(*) AS n
+  FROM counted a JOIN counted b ON a.stage = b.stage AND b.hour BETWEEN a.hour - INTERVAL 7 DAY AND a.hour - INTERVAL 1 DAY
+       AND date_part('hour', a.hour) = date_part('hour', b.hour)
+  GROUP BY ALL HAVING a.events < sum(b.events) / (2.0 * count(*))
+)
+, runs AS (SELECT *, hour - row_number() OVER (PARTITION BY stage ORDER BY hour) * INTERVAL 1 HOUR AS run FROM compared)
+SELECT stage, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at, count(*) AS hours, sum(events) AS events,
+""" + f"       {_rr('sum(420 * usual // n)', '420', 2)} AS expected_events FROM runs GROUP BY stage, run"
+ALERT_DRIVERS_SQL = _WITH + _daily_flags("0.5") + f"""
+, alerts AS (
+  SELECT activity_date, 'events' AS metric, event_anomaly_flag AS flag FROM daily_flags
+  UNION ALL SELECT activity_date, 'users', user_anomaly_flag FROM daily_flags
+  UNION ALL SELECT activity_date, 'sessions', session_anomaly_flag FROM daily_flags
+)
+, numbered AS (SELECT activity_date AS day, row_number() OVER (ORDER BY activity_date) AS no FROM daily_activity)
+, days AS (
+  SELECT a.activity_date, a.metric, a.flag, d.day, count(*) OVER (PARTITION BY a.activity_date, a.metric) - 1 AS n
+  FROM alerts a JOIN numbered own ON own.day = a.activity_date JOIN numbered d ON d.no BETWEEN own.no - 7 AND own.no
+  WHERE a.flag <> 'NORMAL'
+)
+, seen AS (
+  SELECT CAST(e.event_datetime AS DATE) AS day, s.segment_type, s.segment_value, count(*) AS events,
+         count(DISTINCT e.user_id) AS users, count(DISTINCT e.session_id_generated) AS sessions
+  FROM sessionized_events e JOIN seg_long s USING (user_id) GROUP BY 1, 2, 3
+)
+, summed AS (
+  SELECT d.activity_date, d.metric, d.flag, d.n, s.segment_type, s.segment_value,
+         sum(CASE WHEN d.day = d.activity_date THEN x ELSE 0 END) AS value, sum(CASE WHEN d.day < d.activity_date THEN x ELSE 0 END) AS before
+  FROM days d JOIN (SELECT *, unnest(['events', 'users', 'sessions']) AS metric, unnest([events, users, sessions]) AS x FROM seen) s
+       ON s.day = d.day AND s.metric = d.metric GROUP BY ALL
+)
+, changed AS (
+  SELECT *, value * n - before AS change_n, sum(value * n - before) OVER (PARTITION BY activity_date, metric, segment_type) AS all_n FROM summed
+)
+SELECT activity_date, metric, segment_type, segment_value, flag, value, {_rr('before', 'n', 4)} AS baseline,
+       {_rr('change_n', 'n', 4)} AS change, {_pct('change_n', 'all_n')} AS contribution_pct
+FROM changed
+"""
+CHANNEL_LIFETIME_VALUE_SQL = _WITH + f"""
+, member AS (SELECT c.user_id, c.cohort_start_date, s.acquisition_channel FROM cohorts c JOIN user_segments s USING (user_id))
+, weeks AS (SELECT CAST(unnest(range(9)) AS INTEGER) AS week_index)
+, bought AS (
+  SELECT m.acquisition_channel, m.cohort_start_date, w.week_index, m.user_id, count(o.order_id) AS n,
+         coalesce(sum(CAST(round(o.order_value * 100) AS BIGINT)), 0) AS cents
+  FROM member m CROSS JOIN weeks w
+       LEFT JOIN paid_orders o ON o.user_id = m.user_id AND CAST(o.order_datetime AS DATE) >= m.cohort_start_date
+            AND CAST(o.order_datetime AS DATE) < m.cohort_start_date + 7 * (w.week_index + 1)
+  WHERE m.cohort_start_date + 7 * w.week_index <= (SELECT max(CAST(order_datetime AS DATE)) FROM paid_orders)
+  GROUP BY ALL
+)
+SELECT acquisition_channel, cohort_start_date, week_index, count(*) AS users, count(*) FILTER (WHERE n >= 1) AS buyers,
+       count(*) FILTER (WHERE n >= 2) AS repeat_buyers, sum(cents) / 100.0 AS revenue, {_rr('sum(cents)', '100 * count(*)', 2)} AS revenue_per_user
+FROM bought GROUP BY 1, 2, 3
+"""
+
 
 def _collect() -> dict[str, str]:
     out = {}
