@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions import combine_datetime, normalize_code, normalize_label, valid_clock
-from plateflow.sources.schemas import EVENTS_SPEC, ORDERS_SPEC, USERS_SPEC, TableSpec
+from plateflow.sources.schemas import EVENTS_SPEC, ORDERS_SPEC, USERS_SPEC, WRONG_FIELDS, TableSpec
 
 LOADED_AT = "loaded_at"
 
@@ -217,15 +217,20 @@ def removed_rows(annotated: DataFrame, key: str) -> DataFrame:
 # --- column rules ----------------------------------------------------------------
 
 
-def rule_violations(df: DataFrame, spec: TableSpec) -> Column:
+def rule_violations(df: DataFrame, spec: TableSpec, misfits: Column | None = None) -> Column:
     """Sorted, comma-joined list of broken rules (``col:null``, ``col:width``, ``col:time``).
 
     NULL when the row breaks none. Widths count characters; the empty string
-    is not NULL; time and width rules apply to non-NULL values.
+    is not NULL; time and width rules apply to non-NULL values. ``misfits`` is an
+    array of faults found earlier (``col:type``, ``record:fields``), which are listed
+    too; a value that is missing because of one isn't reported as NULL as well.
     """
     checks: list[Column] = []
     for c in spec.required:
-        checks.append(F.when(F.col(c).isNull(), F.lit(f"{c}:null")))
+        missing = F.col(c).isNull()
+        if misfits is not None:
+            missing &= ~F.arrays_overlap(misfits, F.array(F.lit(f"{c}:type"), F.lit(WRONG_FIELDS)))
+        checks.append(F.when(missing, F.lit(f"{c}:null")))
     for c, width in spec.widths.items():
         checks.append(F.when(F.char_length(F.col(c)) > width, F.lit(f"{c}:width")))
     for c in spec.clock:
@@ -233,7 +238,8 @@ def rule_violations(df: DataFrame, spec: TableSpec) -> Column:
             checks.append(
                 F.when(F.col(c).isNotNull() & ~valid_clock(F.col(c)), F.lit(f"{c}:time"))
             )
-    broken = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    broken = F.array_sort(broken if misfits is None else F.concat(broken, misfits))
     return F.when(F.size(broken) > 0, F.array_join(broken, ","))
 
 
@@ -255,12 +261,19 @@ def invalid_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def enforce_schema(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Splits raw rows into those meeting every column rule and the rejects with their reasons."""
-    checked = df.withColumn("_reasons", rule_violations(df, spec))
-    valid = checked.filter(F.col("_reasons").isNull()).drop("_reasons")
-    rejected = checked.filter(F.col("_reasons").isNotNull()).withColumnRenamed("_reasons", "reasons")
-    return valid, rejected
+def enforce_schema(records: DataFrame, spec: TableSpec, columns: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Splits typed records into the valid rows and the rejected texts with their ``reasons``.
+
+    ``records`` have the table's ``columns``, their original text in ``record`` and
+    what didn't fit its type in ``misfits``. All are checked and written to ``path``
+    once; valid and rejected rows lie in folders of their own there.
+    """
+    marked = records.withColumn("reasons", rule_violations(records, spec, F.col("misfits"))).select(
+        *columns, F.when(F.col("reasons").isNotNull(), F.col("record")).alias("record"), "reasons",
+        F.col("reasons").isNull().alias("accepted"))
+    marked.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = records.sparkSession.read.schema(marked.schema).parquet(path)
+    return stored.filter(F.col("accepted")).select(*columns), stored.filter(~F.col("accepted")).select("record", "reasons")
 
 
 def validate_rows(app_users: DataFrame, app_events: DataFrame, food_orders: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from plateflow.operators import drivers, ingest, insights, metrics, quality, visits
 from plateflow.plans.clickstream import Clickstream
+from plateflow.sources.csv_landing import read_records, typed_records
 from plateflow.sources.raw import RawTables
+from plateflow.sources.schemas import SCHEMAS, SPECS
 from plateflow.sources.store import join_path, path_exists, read_table, write_table
 
 def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -80,6 +82,21 @@ def ingest_landing_job(spark: SparkSession, raw_folder: str, out_folder: str) ->
     )
 
 
+def csv_landing_job(
+    spark: SparkSession, folders: dict[str, str], out_folder: str, null_text: str = "\\N", line_breaks: bool = True
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Lands CSV exports; per table the accepted rows, and the rejected records with their reasons.
+
+    ``folders`` maps table names to their exports. Together, accepted and rejected
+    are all records read. Both are written under ``<out_folder>/<table>``.
+    """
+    landed = {}
+    for name, path in folders.items():
+        records = typed_records(read_records(spark, path, SCHEMAS[name], line_breaks), SCHEMAS[name], null_text)
+        landed[name] = ingest.enforce_schema(records, SPECS[name], SCHEMAS[name].fieldNames(), join_path(out_folder, name))
+    return landed
+
+
 def _from_stages(spark: SparkSession, clean_folder: str, stage_folder: str | None, names: tuple[str, ...]) -> Clickstream:
     cs = Clickstream.from_clean(spark, clean_folder)
     for name in names:

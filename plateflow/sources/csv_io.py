@@ -2,7 +2,7 @@
 
 Input files have one header line, comma separators and double-quoted fields
 with inner quotes doubled; an empty unquoted field is NULL and ``""`` is the
-empty string. Output files are headerless, quote a field only when it holds a
+empty string. Files that write NULL as a text of their own are read by naming it. Output files are headerless, quote a field only when it holds a
 comma, quote or line break, write NULL as an empty field and keep decimal scale.
 """
 
@@ -21,9 +21,9 @@ CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    # \N is NULL. An unquoted empty field takes the same marker and reads as NULL
-    # too; a quoted empty field ("") takes emptyValue.
-    "nullValue": "\\N",
+    # An unquoted empty field takes this marker, which no text has, and reads as NULL;
+    # a quoted empty field ("") takes emptyValue.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -36,27 +36,34 @@ CSV_READ_OPTIONS = {
 }
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True, null_text: str | None = None
+) -> DataFrame:
     """Typed read of a CSV folder; malformed records keep their raw text in ``_corrupt_record``.
 
     The declared schema is applied as is (``inferSchema`` is never used).
     With ``line_breaks`` quoted fields may span lines, so each file is read by one
     task; without it large files are split. Spark checks only the columns that are
     selected, so split good from malformed records with :func:`load_csv_table`.
+    ``null_text`` (such as ``\\N``) stands for NULL besides the empty unquoted field.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
-    return spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks).schema(with_corrupt).csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks)
+    if null_text is not None:
+        reader = reader.option("nullValue", null_text)
+    return reader.schema(with_corrupt).csv(path)
 
 
 def load_csv_table(
-    spark: SparkSession, path: str, schema: StructType, parsed_path: str, line_breaks: bool = True
+    spark: SparkSession, path: str, schema: StructType, parsed_path: str, line_breaks: bool = True,
+    null_text: str | None = None,
 ) -> tuple[DataFrame, DataFrame, int, int]:
     """Loads one table; all records are parsed in full once and written to ``parsed_path``.
 
     Returns the well-formed rows (declared columns only), the malformed ones
     with their raw text, the number of records read and the number of malformed ones.
     """
-    df = write_table(load_csv(spark, path, schema, line_breaks), parsed_path)
+    df = write_table(load_csv(spark, path, schema, line_breaks, null_text), parsed_path)
     bad = df.filter(F.col(CORRUPT).isNotNull())
     good = df.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     return good, bad, df.count(), bad.count()

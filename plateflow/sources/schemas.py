@@ -94,6 +94,10 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+#: Rule that a delivered record breaks if it hasn't one field for each column.
+WRONG_FIELDS = "record:fields"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Keys and column rules of one landing table.
@@ -127,7 +131,13 @@ USERS_SPEC = TableSpec(
     date_column="signup_date",
 )
 
-RESTAURANTS_SPEC = TableSpec(name="restaurants", label="restaurants", key="restaurant_id")
+RESTAURANTS_SPEC = TableSpec(
+    name="restaurants",
+    label="restaurants",
+    key="restaurant_id",
+    required=("restaurant_id", "restaurant_name", "restaurant_category", "restaurant_rating", "avg_delivery_min"),
+    widths={"restaurant_name": 100, "restaurant_category": 100},
+)
 
 EVENTS_SPEC = TableSpec(
     name="app_events",
