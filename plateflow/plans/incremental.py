@@ -8,9 +8,10 @@ rows (a late event can merge or split sessions anywhere in a user's history).
 Day-level tables are then recomputed for every day the changed users touch,
 before or after the change, which covers days reached by late rows.
 
-State is kept as versions: each batch writes complete new tables under
-``<state>/<table>/v=<version>`` and only then records the version in
-``<state>/_versions``. A batch that stops midway leaves its version
+Tables keyed by user are cut into buckets of users. A batch reads and rewrites only
+the buckets of the users it touches, under ``<state>/<table>/v=<version>/bucket=<n>``;
+then it records the version in ``<state>/_versions``, together with the version that
+holds each bucket of every table. A batch that stops midway leaves its version
 unrecorded, and repeating it rewrites the same folders; a batch repeated after
 it completed finds no new rows beyond what the state already holds and leaves
 the results unchanged. A job never writes over a folder it reads.
@@ -18,63 +19,103 @@ the results unchanged. A job never writes over a folder it reads.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from plateflow.operators import funnel, ingest, metrics, sessions
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.schemas import SCHEMAS
-from plateflow.sources.store import join_path, path_exists, write_table
+from plateflow.sources.store import join_path, list_names, path_exists
 
 LANDED = ("app_users", "app_events", "food_orders")
-VERSION_SCHEMA = "version string"
+#: A version's number of user buckets, and per table its schema and the version that holds each bucket.
+VERSION_SCHEMA = "version string, buckets int, tables map<string, struct<schema: string, versions: array<string>>>"
 
 
 @dataclass
 class StateFolder:
-    """Versioned derived tables under one folder."""
+    """Versioned derived tables under one folder, those with a ``user_id`` in buckets of users.
+
+    ``buckets`` counts for a new state; an existing one keeps its number.
+    """
 
     spark: SparkSession
     folder: str
+    buckets: int = 16
+    _tables: dict[str, tuple[str, list[str]]] | None = None
 
     @property
     def versions_path(self) -> str:
         return join_path(self.folder, "_versions")
 
     def latest(self) -> str | None:
-        """The last recorded version, or None before the first batch; an unreadable record raises."""
+        """The last recorded version, whose tables are read from now on, or None before the first batch.
+
+        An unreadable record raises.
+        """
+        self._tables = {}
         if not path_exists(self.spark, self.versions_path):
             return None
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).agg(F.max("version")).first()[0]
-
-    def table(self, name: str, version: str | None = None) -> DataFrame | None:
-        version = version or self.latest()
-        if version is None:
+        last = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).orderBy(F.desc("version")).first()
+        self.buckets = last.buckets
+        self._tables = {name: (part.schema, list(part.versions)) for name, part in last.tables.items()}
+        return last.version
+
+    def bucket_of(self, user_id: Column) -> Column:
+        return F.coalesce(F.pmod(F.xxhash64(user_id), F.lit(self.buckets)), F.lit(0)).cast("int")
+
+    def table(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """A table as it stands, or only some buckets of it; None if no batch has written it."""
+        if self._tables is None:
+            self.latest()
+        if name not in self._tables:
             return None
-        return self.spark.read.parquet(join_path(self.folder, name, f"v={version}"))
-
-    def landed(self, name: str) -> DataFrame:
-        """All landed raw rows of table ``name`` (every recorded or pending batch)."""
-        schema = StructType(list(SCHEMAS[name].fields) + [StructField("batch", StringType(), True)])
+        schema, versions = self._tables[name]
+        paths = [join_path(self.folder, name, f"v={v}", f"bucket={b}")
+                 for b, v in enumerate(versions) if v and (buckets is None or b in buckets)]
+        columns = StructType.fromJson(json.loads(schema))
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+
+    def landed(self, name: str, buckets: list[int]) -> DataFrame:
+        """Landed raw rows of table ``name`` in the given buckets (every recorded or pending batch)."""
+        parts = [StructField("batch", StringType(), True), StructField("bucket", IntegerType(), True)]
+        schema = StructType(list(SCHEMAS[name].fields) + parts)
         path = join_path(self.folder, "landed", name)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def write(self, name: str, version: str, df: DataFrame) -> DataFrame:
-        return write_table(df, join_path(self.folder, name, f"v={version}"))
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows.filter(F.col("bucket").isin(buckets)).drop("batch", "bucket")
+
+    def write(self, name: str, version: str, df: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        """Write a table's rows of the given buckets anew, and return the table with them.
+
+        Without ``buckets`` the table is small and has one bucket only.
+        """
+        of_row = F.lit(0) if buckets is None else self.bucket_of(F.col("user_id"))
+        path = join_path(self.folder, name, f"v={version}")
+        # Rows of a bucket are brought together, but a bucket with a very heavy user is written by several tasks.
+        df.withColumn("bucket", of_row).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = list_names(self.spark, path)
+        _, versions = self._tables.get(name, ("", [""] * (1 if buckets is None else self.buckets)))
+        for b in [0] if buckets is None else buckets:
+            versions[b] = version if f"bucket={b}" in written else ""
+        self._tables[name] = (df.schema.json(), versions)
+        return self.table(name)
 
     def land(self, name: str, batch: str, rows: DataFrame) -> None:
         """Stores a batch of raw rows; rewriting the same batch replaces it."""
         path = join_path(self.folder, "landed", name, f"batch={batch}")
-        rows.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+        rows.select(*SCHEMAS[name].fieldNames(), self.bucket_of(F.col("user_id")).alias("bucket")).write.mode(
+            "overwrite").partitionBy("bucket").parquet(path)
 
     def record(self, version: str) -> None:
-        self.spark.createDataFrame([(version,)], VERSION_SCHEMA).write.mode("append").parquet(self.versions_path)
+        """Make the tables as written so far the current ones."""
+        row = (version, self.buckets, self._tables or {})
+        self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
 
 
 def _users_of(frames: dict[str, DataFrame]) -> DataFrame:
@@ -116,10 +157,12 @@ def fold_batch(
         state.land(name, version, rows)
     affected = _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint")
     affected = affected.cache()
+    # At most as many numbers as there are buckets.
+    touched_buckets = [r.bucket for r in affected.select(state.bucket_of(F.col("user_id")).alias("bucket")).distinct().collect()]
 
     # Recompute the affected users from all their landed rows.
     landed = {
-        name: state.landed(name).drop("batch").join(affected, on="user_id", how="left_semi")
+        name: state.landed(name, touched_buckets).join(affected, on="user_id", how="left_semi")
         for name in LANDED
     }
     # The affected users' rows are recomputed once and kept in memory for the
@@ -140,15 +183,14 @@ def fold_batch(
     part.use("sessionized_events", keep(part.sessionized))
 
     def merged(name: str, fresh: DataFrame) -> DataFrame:
-        old = state.table(name, previous) if previous else None
+        old = state.table(name, touched_buckets)
         if old is None:
-            return state.write(name, version, fresh)
+            return state.write(name, version, fresh, touched_buckets)
         kept = old.join(affected, on="user_id", how="left_anti")
-        return state.write(name, version, kept.unionByName(fresh.select(*old.columns)))
+        return state.write(name, version, kept.unionByName(fresh.select(*old.columns)), touched_buckets)
 
-    old_sessionized = state.table("sessionized_events", previous) if previous else None
-    old_users = state.table("clean_users", previous) if previous else None
-    old_orders = state.table("clean_orders", previous) if previous else None
+    old_sessionized, old_users, old_orders = (
+        state.table(name, touched_buckets) for name in ("sessionized_events", "clean_users", "clean_orders"))
 
     users = merged("clean_users", part.clean_users)
     orders = merged("clean_orders", part.clean_orders)
@@ -193,7 +235,7 @@ def fold_batch(
         sessionized.join(event_days, F.to_date("event_datetime") == event_days.activity_date, "left_semi")
     )
     if "daily_activity" in outputs or "anomaly_alerts" in outputs:
-        daily = _merge_days(state, "daily_activity", version, previous, event_days, fresh_daily)
+        daily = _merge_days(state, "daily_activity", version, event_days, fresh_daily)
         if "anomaly_alerts" in outputs:
             # Baselines reach seven rows back, so alerts are rederived from the whole
             # day table (one row per day) on every batch; late rows can add or withdraw them.
@@ -205,7 +247,7 @@ def fold_batch(
         on_days(orders, F.to_date("order_datetime")),
     )
     if "daily_kpis" in outputs:
-        _merge_days(state, "daily_kpis", version, previous, kpi_days, fresh_kpis)
+        _merge_days(state, "daily_kpis", version, kpi_days, fresh_kpis)
     for df in cached + [event_days, kpi_days, affected]:
         df.unpersist()
     state.record(version)
@@ -220,8 +262,8 @@ def _signup_ts(users: DataFrame | None) -> DataFrame | None:
     return users.select("user_id", F.to_timestamp_ntz(day).alias("signup_datetime"))
 
 
-def _merge_days(state: StateFolder, name: str, version: str, previous: str | None, days: DataFrame, fresh: DataFrame) -> DataFrame:
-    old = state.table(name, previous) if previous else None
+def _merge_days(state: StateFolder, name: str, version: str, days: DataFrame, fresh: DataFrame) -> DataFrame:
+    old = state.table(name)
     if old is None:
         return state.write(name, version, fresh)
     kept = old.join(days, on="activity_date", how="left_anti")

@@ -10,7 +10,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from plateflow.operators import ingest, sessions
+from plateflow.plans.incremental import StateFolder, fold_batch
 from plateflow.sources.schemas import APP_EVENTS, APP_USERS, RESTAURANTS
+from plateflow.sources.store import list_names
 from plateflow.streaming.fold import current_table, start_fold
 
 
@@ -48,3 +50,36 @@ def test_stream_with_restart_matches_batch(spark, tmp_path):
     timed = ingest.clean_events(events, cu, restaurants).filter("event_datetime is not null")
     want = sessions.session_summary(sessions.sessionize(timed)).select(*got.columns)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_users(spark, tmp_path):
+    users, restaurants, events = _rows(spark)
+    state = StateFolder(spark, str(tmp_path / "state"), buckets=8)
+    fold_batch(state, "1", {"app_users": users, "app_events": events}, restaurants, ("session_summary",))
+    before = {name: list(versions) for name, (_, versions) in state._tables.items()}
+    late = events.filter("user_id = 1").limit(1).withColumn("event_id", F.lit("late"))
+    again = StateFolder(spark, state.folder)  # keeps the number of buckets
+    fold_batch(again, "2", {"app_events": late}, restaurants, ("session_summary",))
+    own = spark.range(1, 2).select(again.bucket_of(F.col("id"))).first()[0]
+    for name in ("sessionized_events", "session_summary", "clean_users"):
+        versions = again._tables[name][1]
+        assert len(versions) == 8 and versions[own] == "2" and [v for b, v in enumerate(versions) if b != own] == [
+            v for b, v in enumerate(before[name]) if b != own]
+        assert [x for x in list_names(spark, f"{state.folder}/{name}/v=2") if x != "_SUCCESS"] == [f"bucket={own}"]
+    assert again.table("sessionized_events").count() == state.table("sessionized_events").count() + 1
+    assert fold_batch(again, "2", {"app_events": late}, restaurants, ("session_summary",)) == "2"
+
+
+def test_a_late_row_withdraws_an_alert(spark, tmp_path):
+    users, restaurants, _ = _rows(spark)
+    day = [dt.date(2025, 3, d) for d in (1, 2, 3)]
+
+    def rows(name, d, n):
+        return [(f"{name}{i}", 1, "search", d, f"10:{i:02}:00", "s", None, None, None, dt.datetime(2025, 4, 1)) for i in range(n)]
+
+    state = StateFolder(spark, str(tmp_path / "state"))
+    first = spark.createDataFrame(rows("a", day[0], 10) + rows("b", day[1], 10) + rows("c", day[2], 4), APP_EVENTS)
+    fold_batch(state, "1", {"app_users": users, "app_events": first}, restaurants, ("anomaly_alerts",))
+    assert [r.activity_date for r in state.table("anomaly_alerts").collect()] == [day[2]]
+    fold_batch(state, "2", {"app_events": spark.createDataFrame(rows("late", day[2], 3), APP_EVENTS)}, restaurants, ("anomaly_alerts",))
+    assert state.table("anomaly_alerts").count() == 0
