@@ -94,8 +94,12 @@ def repeated_rows(df: DataFrame, key: str, order_col: str = LOADED_AT) -> DataFr
 
 def clean_users(app_users: DataFrame) -> DataFrame:
     """One row per user id: the earliest-loaded profile, labels normalised, timestamps combined."""
-    first = keep_first_loaded(app_users, "user_id")
-    return first.select(
+    return tidy_users(keep_first_loaded(app_users, "user_id"))
+
+
+def tidy_users(profiles: DataFrame) -> DataFrame:
+    """Profiles with normalised labels and combined timestamps."""
+    return profiles.select(
         "user_id",
         "signup_date",
         "signup_time",
@@ -139,8 +143,12 @@ def clean_events(app_events: DataFrame, users_clean: DataFrame, restaurants: Dat
     yields to a valid later one.
     """
     valid = known_restaurant_rows(known_user_rows(app_events, users_clean), restaurants)
-    first = keep_first_loaded(valid, "event_id")
-    return first.select(
+    return tidy_events(keep_first_loaded(valid, "event_id"))
+
+
+def tidy_events(events: DataFrame) -> DataFrame:
+    """Events with normalised types and combined timestamps."""
+    return events.select(
         "event_id",
         "user_id",
         normalize_code(F.col("event_type")).alias("event_type"),
@@ -160,8 +168,12 @@ def clean_orders(food_orders: DataFrame, users_clean: DataFrame, restaurants: Da
     The first-loaded row wins, so a later status correction is ignored.
     """
     valid = known_restaurant_rows(known_user_rows(food_orders, users_clean), restaurants)
-    first = keep_first_loaded(valid, "order_id")
-    return first.select(
+    return tidy_orders(keep_first_loaded(valid, "order_id"))
+
+
+def tidy_orders(orders: DataFrame) -> DataFrame:
+    """Orders with normalised payment methods and combined timestamps."""
+    return orders.select(
         "order_id",
         "user_id",
         "order_date",
@@ -178,18 +190,26 @@ def clean_orders(food_orders: DataFrame, users_clean: DataFrame, restaurants: Da
 
 # --- removal reasons -------------------------------------------------------------
 
-NULL_KEY, ORPHAN, REPEATED_KEY = "null_key", "orphan", "repeated_key"
+NULL_KEY, ORPHAN, REPEATED_KEY, KEPT = "null_key", "orphan", "repeated_key", "kept"
+
+#: Groups into which the copies of a key are dealt before their firsts are compared.
+COPY_GROUPS = 64
 
 
-def annotate_removal(
-    df: DataFrame, key: str, users_clean: DataFrame | None, restaurants: DataFrame | None
+def mark_rows(
+    df: DataFrame, key: str, users_clean: DataFrame | None = None, restaurants: DataFrame | None = None,
+    order_col: str = LOADED_AT,
 ) -> DataFrame:
-    """Adds ``removal_reason``: ``null_key``, ``orphan`` or NULL for candidate rows.
+    """Every raw row with its ``fate``: ``kept``, or why it goes (``null_key``, ``orphan``, ``repeated_key``).
 
     ``orphan`` means a NULL or unknown ``user_id`` or an unknown non-NULL
-    ``restaurant_id``. Repeated keys are found later among the candidates.
+    ``restaurant_id``. Of the others, the first-loaded row of each key is kept, as by
+    :func:`keep_first_loaded`; without ``order_col`` all are. Copies of a key are first
+    ranked in groups and then only the groups' firsts with each other, so a key with
+    very many copies is no single task.
     """
-    out = df
+    group = F.pmod(F.monotonically_increasing_id(), F.lit(COPY_GROUPS))
+    out = df.withColumn("_group", group)
     orphan = F.lit(False)
     if users_clean is not None:
         uid = users_clean.select("user_id").distinct().withColumn("_user_known", F.lit(True))
@@ -199,19 +219,16 @@ def annotate_removal(
         rid = restaurants.select("restaurant_id").distinct().withColumn("_rest_known", F.lit(True))
         out = out.join(rid, on="restaurant_id", how="left")
         orphan = orphan | (F.col("restaurant_id").isNotNull() & F.col("_rest_known").isNull())
-    reason = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(orphan, F.lit(ORPHAN))
-    return out.select(*df.columns, reason.alias("removal_reason"))
-
-
-def removed_rows(annotated: DataFrame, key: str) -> DataFrame:
-    """Every removed raw row with its reason: NULL key, orphan or repeated key."""
-    cols = [c for c in annotated.columns if c != "removal_reason"]
-    early = annotated.filter(F.col("removal_reason").isNotNull())
-    candidates = annotated.filter(F.col("removal_reason").isNull()).select(*cols)
-    repeated = repeated_rows(candidates, key).select(*cols).withColumn(
-        "removal_reason", F.lit(REPEATED_KEY)
-    )
-    return early.unionByName(repeated)
+    fate = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(orphan, F.lit(ORPHAN)).otherwise(F.lit(KEPT))
+    out = out.withColumn("fate", fate)
+    if order_col in df.columns:
+        for _ in range(2):
+            place = F.row_number().over(Window.partitionBy(key, "fate", "_group").orderBy(order_col))
+            later = (F.col("fate") == KEPT) & (F.col("_place") > 1)
+            out = out.withColumn("_place", place).withColumn("fate", F.when(later, F.lit(REPEATED_KEY)).otherwise(F.col("fate")))
+            # What is still kept comes together; all other rows are settled and stay where they are.
+            out = out.withColumn("_group", F.when(F.col("fate") == KEPT, F.lit(-1)).otherwise(F.col("_group")))
+    return out.select(*df.columns, "fate")
 
 
 # --- column rules ----------------------------------------------------------------

@@ -13,6 +13,7 @@ partial tables behind the published pointer.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,12 @@ def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
 def ingest_landing_job(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
     """Quality checks, then clean users, events, orders and restaurants, then the removal report.
 
-    Writes ``quality_checks``, the four clean tables and ``quarantine/<table>``
-    (every removed raw row with its reason: null_key, orphan, repeated_key).
-    Returns per raw table: rows_read, rows_kept, rows_null_key, rows_orphan
-    and rows_repeated_key, which add up to rows_read.
+    Writes ``quality_checks``, the four clean tables and ``marked/<table>``: every raw
+    row once, in a folder for each fate (kept, null_key, orphan, repeated_key), so that
+    all but the folder of kept rows are the quarantine. Clean tables and report are
+    built from there and the raw rows are not searched again. Returns per raw table:
+    rows_read, rows_kept, rows_null_key, rows_orphan and rows_repeated_key, which add
+    up to rows_read.
     """
     raw = RawTables(spark, raw_folder)
     checks = (
@@ -44,42 +47,29 @@ def ingest_landing_job(spark: SparkSession, raw_folder: str, out_folder: str) ->
     )
     _write(checks, out_folder, "quality_checks")
 
-    users = _write(ingest.clean_users(raw.users), out_folder, "clean_users")
-    restaurants = _write(raw.restaurants.filter(F.col("restaurant_id").isNotNull()), out_folder, "restaurants")
-    events = _write(ingest.clean_events(raw.events, users, restaurants), out_folder, "clean_events")
-    orders = _write(ingest.clean_orders(raw.orders, users, restaurants), out_folder, "clean_orders")
-
-    plans = [
-        ("app_users", raw.users, "user_id", users, None, None),
-        ("restaurants", raw.restaurants, "restaurant_id", restaurants, None, None),
-        ("app_events", raw.events, "event_id", events, users, restaurants),
-        ("food_orders", raw.orders, "order_id", orders, users, restaurants),
-    ]
-    measures = []
-    for name, source, key, kept, user_parent, rest_parent in plans:
-        annotated = ingest.annotate_removal(source, key, user_parent, rest_parent)
-        if ingest.LOADED_AT in source.columns:
-            removed_df = ingest.removed_rows(annotated, key)
-        else:
-            # The catalogue is kept as delivered: only rows without a key are set aside.
-            removed_df = annotated.filter(F.col("removal_reason").isNotNull())
-        removed = _write(removed_df, join_path(out_folder, "quarantine"), name)
-        measures += [
-            source.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows_read").alias("m"), "n"),
-            kept.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows_kept").alias("m"), "n"),
-            removed.groupBy(F.concat(F.lit("rows_"), F.col("removal_reason")).alias("m"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(name).alias("table_name"), "m", "n"),
-        ]
-    # One small aggregation over the written tables, pivoted to one row per raw table.
-    counts = measures[0]
-    for m in measures[1:]:
-        counts = counts.unionByName(m)
-    columns = ["rows_read", "rows_kept", "rows_null_key", "rows_orphan", "rows_repeated_key"]
-    wide = counts.groupBy("table_name").pivot("m", columns).agg(F.sum("n"))
-    return wide.select(
-        "table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns]
-    )
+    marked: list[DataFrame] = []
+
+    def land(source: DataFrame, name: str, key: str, clean_name: str, tidy, *parents: DataFrame) -> DataFrame:
+        rows = ingest.mark_rows(source, key, *parents)
+        path = join_path(out_folder, "marked", name)
+        rows.write.mode("overwrite").partitionBy("fate").parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        marked.append(rows.groupBy(F.lit(name).alias("table_name"), F.concat(F.lit("rows_"), "fate").alias("m")).agg(F.count(F.lit(1)).alias("n")))
+        return _write(tidy(rows.filter(F.col("fate") == ingest.KEPT).drop("fate")), out_folder, clean_name)
+
+    users = land(raw.users, "app_users", "user_id", "clean_users", ingest.tidy_users)
+    # The catalogue is kept as delivered: only rows without a key are set aside.
+    restaurants = land(raw.restaurants, "restaurants", "restaurant_id", "restaurants", lambda rows: rows)
+    land(raw.events, "app_events", "event_id", "clean_events", ingest.tidy_events, users, restaurants)
+    land(raw.orders, "food_orders", "order_id", "clean_orders", ingest.tidy_orders, users, restaurants)
+
+    counts = reduce(DataFrame.unionByName, marked)
+    fates = [f"rows_{fate}" for fate in (ingest.KEPT, ingest.NULL_KEY, ingest.ORPHAN, ingest.REPEATED_KEY)]
+    names = spark.createDataFrame([(name,) for name in ("app_users", "restaurants", "app_events", "food_orders")], "table_name string")
+    wide = names.join(counts.groupBy("table_name").pivot("m", fates).agg(F.sum("n")), on="table_name", how="left")
+    filled = {c: F.coalesce(F.col(c), F.lit(0)) for c in fates}
+    return wide.select("table_name", sum(filled.values(), F.lit(0)).cast("long").alias("rows_read"),
+                       *[n.cast("long").alias(c) for c, n in filled.items()])
 
 
 def csv_landing_job(

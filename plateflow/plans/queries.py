@@ -399,7 +399,11 @@ def top_daily_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 def insight_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The five headline insights, numbered and stamped (written, full refresh)."""
     cs = _cs(spark, folder)
-    return _write(spark, folder, "insights_summary", jobs.insight_rows(cs, cs.created_at()))
+    out, created_at = _out(spark, folder, "insights"), cs.created_at()
+    # All insights build on these tables, so the raw events are cleaned once.
+    for name in ("clean_users", "clean_events"):
+        cs.use(name, write_table(getattr(cs, name), join_path(out, name)))
+    return write_table(jobs.insight_rows(cs, created_at), join_path(out, "insights_summary"))
 
 
 def visit_revenue_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -276,3 +276,24 @@ def test_gap_sensitivity_equals_sessionizing_with_each_gap(spark):
     for g in (5, 30, 60):
         want = sessions.sessionize_by_window(df, gap_minutes=g).select("session_id_generated").distinct().count()
         assert got[g] == want
+
+
+def test_every_raw_row_has_one_fate(spark):
+    rng = random.Random(6)
+    at = ts("2025-03-01 10:00:00")
+    rows = [(rng.choice([None, "hot", "hot", "a", "b", "c"]), rng.choice([1, 1, 1, 2, None]), rng.choice([None, 5, 5, 6]),
+             i, at + dt.timedelta(minutes=rng.randint(0, 400))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "event_id string, user_id long, restaurant_id long, n int, loaded_at timestamp_ntz").repartition(7)
+    marked = ingest.mark_rows(df, "event_id", spark.createDataFrame([(1,)], "user_id long"), spark.createDataFrame([(5,)], "restaurant_id long"))
+    fates = {r.n: r.fate for r in marked.collect()}
+    assert len(fates) == marked.count() == 2000
+    valid = [r for r in rows if r[0] and r[1] == 1 and r[2] in (None, 5)]
+    first = {key: min(r[4] for r in valid if r[0] == key) for key in ("hot", "a", "b", "c")}
+    for key, user, restaurant, n, loaded in rows:
+        if key is None:
+            assert fates[n] == "null_key"
+        elif user != 1 or restaurant == 6:
+            assert fates[n] == "orphan"
+        else:
+            assert fates[n] == "repeated_key" or (fates[n] == "kept" and loaded == first[key])
+    assert sum(f == "kept" for f in fates.values()) == 4
