@@ -68,8 +68,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rates = stage(source_rates(docs, text_col, source_col, weights, flatten).where("rate > 0").select(
         F.col("of_source").alias(of_source), draws.alias(n_draws), poisson_steps(F.col("rate") / draws).alias(steps)))
     key = (F.col(id_col), F.length(text_col), F.lit(seed))
-    drawn = F.transform(F.sequence(F.lit(1), F.col(n_draws)),
-                        lambda i: F.size(F.filter(F.col(steps), lambda p: p <= uniform(*key, i))))
+    # The numbers are drawn first, so that each is worked out once and not for every step.
+    numbers = F.transform(F.sequence(F.lit(1), F.col(n_draws)), lambda i: uniform(*key, i))
+    drawn = F.transform(numbers, lambda u: F.size(F.filter(F.col(steps), lambda p: p <= u)))
     count = F.aggregate(drawn, F.lit(0), lambda a, b: a + b)
     copies = docs.join(rates, F.col(source_col).eqNullSafe(F.col(of_source))).select(
         *docs.columns, F.posexplode(F.array_repeat(F.lit(1), count)).alias(copy, one))
