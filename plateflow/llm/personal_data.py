@@ -4,7 +4,9 @@ Addresses and numbers are found by their form. Words of the same text may reveal
 same person even when the address is gone, so co-occurrence over the corpus
 measures how much each does: the pointwise mutual information of word and address
 as a share of all the information there is about the address. Words above the
-threshold are masked too, in the documents that have the address.
+threshold are masked too, in the documents that have the address. Where word and
+address met in one text only, chance explains it as well; then the word must also
+share letters with the address, as names do.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _NO_DIGIT = re.compile(r"[^0-9]+")
+#: Parts of an address that may come from a name.
+_LETTERS = re.compile(r"[^\W\d_]{3,}")
 
 
 def luhn(digits: str) -> bool:
@@ -131,7 +135,9 @@ def _matched(wanted: pa.Table, counted: pa.Table) -> pa.Table:
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, max_disclosure: float) -> DataFrame:
-    """Words that disclose too much about a value in the same text: the text's key and the array words.
+    """Words that disclose too much about a value in the same text: the text's key and the arrays words and once.
+
+    ``once`` has those that met the value in no other text.
 
     ``docs`` has the columns key and text; ``found`` has the rows with values, and
     the array ``values``. Equal texts have equal keys and are one text. How likely a
@@ -164,7 +170,18 @@ def revealing_words(docs: DataFrame, found: DataFrame, max_disclosure: float) ->
     pairs = stage(words.join(documents, "word").join(held, "key").where(reveals(F.least("of_value", "documents"))))
     same = ["of_value", "texts", "word"]
     revealing = pairs.groupBy(*same, "documents").agg(F.count(F.lit(1)).alias("together")).where(reveals(F.col("together")))
-    return pairs.join(revealing.select(*same), same).groupBy("key").agg(F.collect_set("word").alias("words"))
+    return pairs.join(revealing.select(*same, "together"), same).groupBy("key").agg(
+        F.collect_set(F.when(F.col("together") > 1, F.col("word"))).alias("words"),
+        F.collect_set(F.when(F.col("together") == 1, F.col("word"))).alias("once"))
+
+
+def _named(values: list[str]):
+    """Whether a word shares a part with one of the addresses among the values: one has the other's letters in a row."""
+    parts = [p for v in values if v.startswith("email:") for p in _LETTERS.findall(v[6:].split("@")[0])]
+
+    def check(word: str) -> bool:
+        return any(p in own or own in p for own in _LETTERS.findall(word.lower()) for p in parts)
+    return check
 
 
 def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,15 +189,17 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, begins = word_hashes(batch["text"])
         spans, texts = [], []
-        for i, (text, base, words) in enumerate(zip(*(batch[c].to_pylist() for c in ("text", "base_spans", "words")), strict=True)):
+        columns = (batch[c].to_pylist() for c in ("text", "base_spans", "values", "words", "once"))
+        for i, (text, base, values, words, once) in enumerate(zip(*columns, strict=True)):
             found = [(int(s), order[k], int(e)) for k, s, e in (x.split(":") for x in base.split(","))]
-            if words:
-                hit = np.isin(hashes[begins[i] : begins[i + 1]].view(np.int64), words)
+            if words or once:
+                own, named = hashes[begins[i] : begins[i + 1]].view(np.int64), _named(values)
+                hit, maybe = np.isin(own, words), np.isin(own, once)
                 taken = np.zeros(len(text) + 1, bool)
                 for s, _, e in found:
                     taken[s:e] = True
-                found += [(m.start(), 4, m.end()) for m, h in zip(_WORD.finditer(text), hit, strict=True)
-                          if h and not taken[m.start() : m.end()].any()]
+                found += [(m.start(), 4, m.end()) for m, h, o in zip(_WORD.finditer(text), hit, maybe, strict=True)
+                          if (h or o and named(m[0])) and not taken[m.start() : m.end()].any()]
             found.sort()
             names = tuple(order)
             spans.append(",".join(f"{names[k]}:{s}:{e}" for s, k, e in found))
@@ -211,6 +230,6 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = scanned.where("text is not null")
     keyed = rows.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     words = stage(revealing_words(keyed, found, max_disclosure))
-    masked = found.select("row_no", "key", "text", "base_spans").join(words, "key", "left").mapInArrow(
+    masked = found.select("row_no", "key", "text", "base_spans", "values").join(words, "key", "left").mapInArrow(
         _masked, "row_no long, spans string, masked_text string")
     return scanned.drop("text", "values", "key").join(masked, "row_no", "left").drop("row_no").withColumn("spans", F.coalesce("spans", F.lit("")))

@@ -211,6 +211,39 @@ def test_values_seen_once_are_judged(spark):
     assert all(found[i].spans == "" for i in range(1, 101))
 
 
+def test_rare_words_beside_one_address_stay(spark):
+    # The names and addresses are made up.
+    texts = [f"umbrella{i} quixotic{i} Mr. Zor{i}blatt-Krumm, krumm.{i}@example.com +49 30 1234 567{i % 10} example" for i in range(9)]
+    found = personal_data(table(spark, texts + [f"a note from today {i}" for i in range(200)])).where("id < 9").collect()
+    assert all(r.masked_text.startswith(f"umbrella{r.id} quixotic{r.id} ") and "blatt" not in r.masked_text for r in found)
+
+
+def test_numbers_by_form_match_plain_patterns():
+    rng = random.Random(7)
+    digits = re.compile("[0-9]")
+
+    def passes(number):  # Luhn, digit by digit
+        total = 0
+        for k, d in enumerate(reversed(number)):
+            n = int(d) * (2 if k % 2 else 1)
+            total += n - 9 if n > 9 else n
+        return total % 10 == 0
+
+    kinds = {
+        1: (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        2: (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits.findall(m)) <= 19 and passes(digits.findall(m))),
+        3: (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits.findall(m)) <= 15),
+    }
+    seen = collections.Counter()
+    for _ in range(20_000):
+        text = "".join(rng.choice(("0", "4", "12", "255", "31", ".", ".", "-", " ", "+", "(", "x")) for _ in range(rng.randint(5, 30)))
+        for kind, (pattern, good) in kinds.items():
+            want = [m.span() for m in re.finditer(pattern, text) if good(m[0])]
+            assert [(s, e) for s, k, e in find_spans(text) if k == kind] == want, text
+            seen[kind] += len(want)
+    assert min(seen[k] for k in kinds) > 20
+
+
 def test_mix_reaches_weights(spark):
     rows = [(i, "x" * 100, "en", "big" if i % 10 else "small", "x", 1, 0) for i in range(20_000)] + [(-1, None, "en", None, "x", 1, 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
