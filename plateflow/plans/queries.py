@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import (
-    cohorts, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, quality, segments, sessions,
+    cohorts, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, quality, segments, sessions, step_flow,
 )
 from plateflow.plans import jobs
 from plateflow.plans.clickstream import Clickstream
@@ -411,6 +411,11 @@ def visit_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.visit_revenue_job(_cs(spark, folder), _out(spark, folder, "visits"))
 
 
+def visit_step_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """What follows each kind of event within visits, how often and how soon."""
+    return step_flow.visit_step_flow(_cs(spark, folder).sessionized)
+
+
 def outage_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Hours in a row in which a stage of the funnel had less than half its usual events."""
     return outages.outage_incidents(outages.hourly_stage_events(_cs(spark, folder).timed_events))

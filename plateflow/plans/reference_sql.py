@@ -798,6 +798,19 @@ SELECT v.session_id_generated, v.user_id,
        path LIKE '%4%' AND path NOT LIKE '%5%' AND orders IS NULL AS abandoned
 FROM spelled v LEFT JOIN credited USING (session_id_generated)
 """
+VISIT_STEP_FLOW_SQL = _WITH + f"""
+, steps AS (
+  SELECT lag(event_type) OVER w AS from_step, event_type AS to_step, lead(event_type) OVER w AS next_step,
+         epoch(event_datetime) - epoch(lag(event_datetime) OVER w) AS seconds
+  FROM sessionized_events WINDOW w AS (PARTITION BY session_id_generated ORDER BY event_datetime, event_id)
+)
+, flow AS (
+  SELECT from_step, to_step, count(*) AS transitions, median(seconds) AS median_seconds FROM steps GROUP BY 1, 2
+  UNION ALL SELECT to_step, NULL, count(*), NULL FROM steps WHERE next_step IS NULL GROUP BY 1
+)
+, totals AS (SELECT *, sum(transitions) OVER (PARTITION BY from_step) AS every FROM flow)
+SELECT from_step, to_step, transitions, {_pct('transitions', 'every')} AS share_pct, median_seconds FROM totals
+"""
 OUTAGE_INCIDENTS_SQL = _WITH + """
 , staged AS (
   SELECT date_trunc('hour', event_datetime) AS hour,

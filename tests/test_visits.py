@@ -9,10 +9,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal
+from statistics import median
 
 from pyspark.sql import functions as F
 
-from plateflow.operators import drivers, lifetime_value, metrics, outages, visits
+from plateflow.operators import drivers, lifetime_value, metrics, outages, sessions, step_flow, visits
 
 EVENTS = ("event_id string, user_id long, event_type string, event_datetime timestamp_ntz, "
           "product_price decimal(10,2), quantity int")
@@ -139,3 +140,25 @@ def test_lifetime_value_is_cumulative_and_stops_with_the_data(spark):
         ("ads", 0): (3, 1, 1, Decimal("15.00"), Decimal("5.00")), ("ads", 1): (3, 2, 1, Decimal("16.00"), Decimal("5.33")),
         ("ads", 2): (3, 2, 2, Decimal("18.00"), Decimal("6.00")), ("organic", 0): (1, 0, 0, Decimal("0.00"), Decimal("0.00")),
     }
+
+
+def test_steps_within_visits_match_plain_code(spark):
+    rng = random.Random(11)
+    events = []
+    for user in (1, 2, 3):
+        t = dt.datetime(2025, 3, 1, 23)
+        for _ in range(400 if user == 1 else 15):  # user 1 is a heavy account
+            t += dt.timedelta(seconds=rng.choice([0, 1, 60, 900, 1859, 1860]))
+            events.append((f"e{rng.random()}", user, rng.choice(TYPES[:3]), t, None, None))
+    pauses, count = defaultdict(list), defaultdict(int)
+    for visit in plain_visits(events, [], 30)[0].values():
+        for a, b in zip([None, *visit], [*visit, None], strict=True):
+            pair = (a and a[2], b and b[2])
+            count[pair] += 1
+            if a and b:
+                pauses[pair].append((b[3] - a[3]).total_seconds())
+    found = {(r.from_step, r.to_step): r for r in step_flow.visit_step_flow(sessions.sessionize(spark.createDataFrame(events, EVENTS))).collect()}
+    assert {k: r.transitions for k, r in found.items()} == dict(count)
+    assert {k: float(r.median_seconds) for k, r in found.items() if None not in k} == {k: median(v) for k, v in pauses.items()}
+    assert all(r.median_seconds is None for k, r in found.items() if None in k)
+    assert abs(sum(r.share_pct for k, r in found.items() if k[0] == "view_menu") - 100) < Decimal("0.05")
