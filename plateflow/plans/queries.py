@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import (
-    cohorts, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, quality, segments, sessions, step_flow,
+    cohorts, customer_value, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, quality, segments, sessions, step_flow,
 )
 from plateflow.plans import jobs
 from plateflow.plans.clickstream import Clickstream
@@ -426,6 +426,13 @@ def alert_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.alert_drivers_job(_cs(spark, folder), _out(spark, folder, "drivers"))
 
 
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer rated by how recently, how often and for how much they order (written)."""
+    cs = _cs(spark, folder)
+    paid = _write(spark, folder, "paid_orders", cs.paid_orders)  # read for each of the ratings
+    return customer_value.customer_value_scores(paid)
+
+
 def channel_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative revenue per signed-up user by acquisition channel, signup cohort and week."""
     cs = _cs(spark, folder)

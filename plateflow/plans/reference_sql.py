@@ -861,6 +861,20 @@ SELECT activity_date, metric, segment_type, segment_value, flag, value, {_rr('be
        {_rr('change_n', 'n', 4)} AS change, {_pct('change_n', 'all_n')} AS contribution_pct
 FROM changed
 """
+CUSTOMER_VALUE_SCORES_SQL = _WITH + f"""
+, buyers AS (
+  SELECT user_id, max(CAST(order_datetime AS DATE)) AS last_order_date, count(*) AS orders,
+         sum(CAST(round(order_value * 100) AS BIGINT)) AS cents FROM paid_orders GROUP BY 1
+)
+, placed AS (
+  SELECT *, rank() OVER (ORDER BY last_order_date) - 1 AS r, rank() OVER (ORDER BY orders) - 1 AS f, rank() OVER (ORDER BY cents) - 1 AS m,
+         count(*) OVER () AS n, sum(cents) OVER () AS every,
+         sum(cents) OVER (ORDER BY cents DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best FROM buyers
+)
+SELECT user_id, last_order_date, orders, cents / 100.0 AS revenue, 1 + 5 * r // n AS recency_score, 1 + 5 * f // n AS frequency_score,
+       1 + 5 * m // n AS monetary_score, {_pct('best', 'every')} AS revenue_share_pct
+FROM placed
+"""
 CHANNEL_LIFETIME_VALUE_SQL = _WITH + f"""
 , member AS (SELECT c.user_id, c.cohort_start_date, s.acquisition_channel FROM cohorts c JOIN user_segments s USING (user_id))
 , weeks AS (SELECT CAST(unnest(range(9)) AS INTEGER) AS week_index)

@@ -13,7 +13,7 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
-from plateflow.operators import drivers, lifetime_value, metrics, outages, sessions, step_flow, visits
+from plateflow.operators import customer_value, drivers, lifetime_value, metrics, outages, sessions, step_flow, visits
 
 EVENTS = ("event_id string, user_id long, event_type string, event_datetime timestamp_ntz, "
           "product_price decimal(10,2), quantity int")
@@ -162,3 +162,20 @@ def test_steps_within_visits_match_plain_code(spark):
     assert {k: float(r.median_seconds) for k, r in found.items() if None not in k} == {k: median(v) for k, v in pauses.items()}
     assert all(r.median_seconds is None for k, r in found.items() if None in k)
     assert abs(sum(r.share_pct for k, r in found.items() if k[0] == "view_menu") - 100) < Decimal("0.05")
+
+
+def test_places_of_any_amount_match_plain_code(spark):
+    rng = random.Random(12)
+    amounts = [rng.choice([0, 1, 999, 1000, 9999, 10_000, 10_001, 123_456, 123_457, 99_999_999, 10**12, -5]) + rng.choice([0, 0, 7]) for _ in range(300)]
+    buyers = spark.createDataFrame([(i, v, v) for i, v in enumerate(amounts)], "user_id long, v long, cents long")
+    for r in customer_value.standings(buyers, "v").collect():
+        worse = [x for x in amounts if x < r.v]
+        assert (r.worse, r.worse_cents, r.n_all, r.c_all) == (len(worse), sum(worse), 300, sum(amounts))
+
+
+def test_few_frequent_buyers_have_the_best_score(spark):
+    day = dt.datetime(2025, 3, 1, 12)
+    orders = [(i, i, day, Decimal(1)) for i in range(85)] + [(100 + i, 85 + i // 2, day, Decimal(1)) for i in range(30)]
+    scores = {r.user_id: r for r in customer_value.customer_value_scores(spark.createDataFrame(orders, ORDERS)).collect()}
+    assert [scores[u].frequency_score for u in (0, 84, 85, 99)] == [1, 1, 5, 5]
+    assert (scores[0].recency_score, scores[0].revenue_share_pct, scores[99].revenue_share_pct) == (1, Decimal("100.00"), Decimal("26.09"))
