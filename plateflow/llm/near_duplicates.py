@@ -3,13 +3,18 @@
 Every set gets a SetSketch: registers that hold exponentially spaced, truncated
 minima of independent hashes. Registers of merged sets are the larger ones of
 both, and similar sets agree in many. Documents that agree in a whole band of
-registers come into one cluster; within clusters, the likelihood of the sketches
-tells which pairs can be similar enough, and the full sets decide.
+registers share a bucket; the likelihood of their sketches tells which of them
+can be similar enough, and the full sets decide.
 
 Identical sets are one class from the start and only one of them is compared.
-Clusters are found with one link per document and band. A large cluster is cut
-into blocks that are compared two by two on different tasks, and a task returns
-no more links than are needed to connect its documents.
+Comparison takes two passes. In the first, each document meets the smallest one
+it shares a bucket with, and up to a block of others that do the same: one copy
+of each set is sent, however large its group, and this joins nearly all that
+belongs together. The second pass looks only at buckets that still hold documents
+of different groups, and there only at documents whose sketch resembles one of
+another group. So only confirmed links form groups: a chain of pages that are each
+half like the next stays a chain of single pages. No link is lost, since a pair
+goes without comparison only if it is connected already.
 """
 
 from __future__ import annotations
@@ -30,8 +35,8 @@ REGISTERS = 256
 MISSED = 1e-4
 #: Spacing, rate and largest value of the registers; made for sets of up to 10**18 members.
 SPACING, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
-#: Documents per block of a cluster.
-BLOCK = 128
+#: Documents per block when full sets are compared, and when only sketches are.
+BLOCK, SKETCH_BLOCK = 128, 1024
 
 _FACTORS = np.random.default_rng(85).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 #: Shingles that are sketched at once.
@@ -148,35 +153,88 @@ def _with_sets(shingle: int):
     return run
 
 
-def _linked(min_percent: int):
+def _promising(group: pa.Table, min_percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the two blocks in ``group``, and which pairs of them may be new links by their sketches."""
     # Estimates may lie below the threshold by five times their standard error.
-    least = min_percent / 100 - 5 * max(0.022, (min_percent / 100 * (1 - min_percent / 100) / REGISTERS) ** 0.5)
+    same = min_percent / 100
+    least = same - 5 * max(0.022, (same * (1 - same) / REGISTERS) ** 0.5)
+    low, high = group["low"][0].as_py(), group["high"][0].as_py()
+    block, label = group["block"].to_numpy(), group["label"].to_numpy()
+    left = np.flatnonzero(block == low)
+    right = left if low == high else np.flatnonzero(block == high)
+    if not len(left) or not len(right):
+        return left, right, np.zeros((len(left), len(right)), dtype=bool)
+    sizes = group["n_shingles"].to_numpy()
+    registers = np.stack([np.frombuffer(x.as_py(), np.uint16) for x in group["registers"]])
+    likely = joint_similarity(registers[left], registers[right], sizes[left], sizes[right]) >= least
+    likely &= label[left][:, None] != label[right][None, :]
+    return left, right, np.triu(likely, 1) if low == high else likely
+
+
+def _resembling(min_percent: int):
+    """Members of a bucket that may be linked with a member of another component."""
+    def run(group: pa.Table) -> pa.Table:
+        left, right, likely = _promising(group, min_percent)
+        rows = np.union1d(left[likely.any(axis=1)], right[likely.any(axis=0)])
+        return group.select(["group", "id", "label"]).take(pa.array(rows, pa.int64()))
+    return run
+
 
+def _linked(min_percent: int):
+    """Links between the members of two blocks, as many as connect what the full sets connect."""
     def run(group: pa.Table) -> pa.Table:
-        low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        block, ids = group["block"].to_numpy(), group["id"].to_numpy()
-        left = np.flatnonzero(block == low)
-        right = left if low == high else np.flatnonzero(block == high)
+        left, right, likely = _promising(group, min_percent)
+        rows, cols = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
         links = []
-        if len(left) and len(right):
-            sets = [np.frombuffer(x.as_py(), np.uint64) for x in group["members"]]
-            sizes = np.array([len(s) for s in sets])
-            registers = np.stack([np.frombuffer(x.as_py(), np.uint16) for x in group["registers"]])
-            likely = joint_similarity(registers[left], registers[right], sizes[left], sizes[right])
-            likely = likely >= least
-            if low == high:
-                likely = np.triu(likely, 1)
-            rows, cols = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
-            if len(rows):
-                a, b = left[rows], right[cols]
-                both = _overlaps([sets[i] for i in (*a, *b)], len(a))
-                union = sizes[a][:, None] + sizes[b][None, :] - both
-                true = likely[np.ix_(rows, cols)] & (100 * both >= min_percent * union)
-                links = _forest((int(ids[a[i]]), int(ids[b[j]])) for i, j in zip(*np.nonzero(true), strict=True))
+        if len(rows):
+            ids, sizes = group["id"].to_numpy(), group["n_shingles"].to_numpy()
+            a, b = left[rows], right[cols]
+            both = _overlaps([np.frombuffer(group["members"][int(i)].as_py(), np.uint64) for i in (*a, *b)], len(a))
+            union = sizes[a][:, None] + sizes[b][None, :] - both
+            true = likely[np.ix_(rows, cols)] & (100 * both >= min_percent * union)
+            links = _forest((int(ids[a[i]]), int(ids[b[j]])) for i, j in zip(*np.nonzero(true), strict=True))
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
     return run
 
 
+def _dealt(members: DataFrame, size: int) -> DataFrame:
+    """The members (group, id, label) with ``blocks``, the number of blocks of their group, and their own ``block``."""
+    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
+    return members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _two_by_two(members: DataFrame, size: int) -> DataFrame:
+    """Every member once for each pair of blocks (low, high) that its own block is part of."""
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return _dealt(members, size).withColumn("other", every).select(
+        "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "label")
+
+
+def _links(buckets: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links a, b that connect all classes which are similar enough.
+
+    ``buckets`` has each class (id) once per bucket (key) that it shares, with the
+    bucket's smallest class (head); ``sets`` has their sizes, registers and members.
+    """
+    def compare(pairs: DataFrame) -> DataFrame:
+        return pairs.join(sets, "id").groupBy("group", "low", "high").applyInArrow(_linked(min_percent), "a long, b long")
+
+    met = _dealt(buckets.groupBy("id").agg(F.min("head").alias("group")).where("id <> group")
+                 .withColumn("label", F.col("id")), BLOCK)
+    heads = met.select("group", "blocks").distinct().select(
+        "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.col("group").alias("id"), F.col("group").alias("label"))
+    joined = components(compare(met.drop("blocks").unionByName(heads).withColumns({"low": F.col("block"), "high": F.col("block")})))
+
+    labelled = buckets.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        F.col("key").alias("group"), "id", F.coalesce("component", "id").alias("label"))
+    mixed = labelled.groupBy("group").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+    open_pairs = _two_by_two(labelled.join(mixed.select("group"), "group"), SKETCH_BLOCK)
+    near = stage(open_pairs.join(sets.drop("members"), "id").groupBy("group", "low", "high")
+                 .applyInArrow(_resembling(min_percent), "group long, id long, label long").distinct())
+    return joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(compare(_two_by_two(near, BLOCK)))
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, min_percent: int) -> DataFrame:
     """One row per input row: id, text_key, n_shingles, component_id and leader, the text_key of the row that stays.
 
@@ -198,23 +256,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, min_perc
         lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * 2 * width + 1, F.lit(2 * width))))
     keys = classes.select("id", F.explode(bands).alias("key"))
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    cluster = components(keys.join(heads, "key").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")))
-
-    size = cluster.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = cluster.join(size, "component").select(
-        F.col("node").alias("id"), "component", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    members = members.join(classes.select("id", "first_id", "text_key", "registers"), "id")
-    of_first = texts.withColumnRenamed("id", "first_id").join(members, ["first_id", "text_key"]).drop("first_id", "text_key")
-    full = of_first.dropDuplicates(["id"]).mapInArrow(
-        _with_sets(shingle), "id long, component long, blocks int, block int, registers binary, members binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = full.withColumn("other", other).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "id", "registers", "members")
-    links = pairs.groupBy("component", "low", "high").applyInArrow(_linked(min_percent), "a long, b long")
-
-    found = components(links)
+    buckets = stage(keys.join(heads.drop("n"), "key"))
+    compared = classes.join(buckets.select("id").distinct(), "id").select("id", "first_id", "text_key", "n_shingles", "registers")
+    of_first = texts.withColumnRenamed("id", "first_id").join(compared, ["first_id", "text_key"]).drop("first_id", "text_key")
+    sets = stage(of_first.dropDuplicates(["id"]).mapInArrow(
+        _with_sets(shingle), "id long, n_shingles long, registers binary, members binary"))
+
+    found = components(_links(buckets, sets, min_percent))
     named = classes.join(found, classes["id"] == found["node"], "left").select(
         *same_set, "first_id", "text_key", F.coalesce("component", "id").alias("component"))
     least = named.groupBy("component").agg(F.min(F.struct("first_id", "text_key")).alias("least"))

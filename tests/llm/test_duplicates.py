@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from plateflow.llm import near_duplicates
 from plateflow.llm.components import components
 from plateflow.llm.exact_duplicates import drop_exact_copies, exact_copies
 from plateflow.llm.near_duplicates import REGISTERS, band_width, drop_near_copies, near_copies
@@ -106,6 +107,29 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.kept == (i == want[i]) and r.n_shingles == len(sets[i]) for i, r in found.items())
 
 
+def test_large_groups_and_chains_match_brute_force(spark, monkeypatch):
+    """Blocks are made tiny, so that every group takes many; a chain of texts drifts from one word to the next."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "SKETCH_BLOCK", 6)
+    rng = random.Random(8)
+    texts = []
+    for step in (0, 2, 6, 9, 12, 40):  # words replaced from one text of a chain to the next, of 120
+        words = [f"w{rng.random()}" for _ in range(120)]
+        first = list(words)
+        for i in range(25):
+            at = rng.randrange(120)
+            words = [f"w{rng.random()}" if (j - at) % 120 < step else w for j, w in enumerate(words)]
+            texts += [" ".join(words), " ".join([*first[: 119 - i % 9], f"end{i}"])]
+    rng.shuffle(texts)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
+             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = groups(range(len(texts)), links)
+    found = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in found} == want
+    assert 20 < len(set(want.values())) < len(texts) - 100
+
+
 def test_pipeline_drops_near_copies_from_four_fifths(spark):
     import corpus_pipeline
 
