@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import (
-    cohorts, customer_value, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, quality, segments, sessions, step_flow,
+    cohorts, customer_value, deliveries, funnel, ingest, insights, lifetime_value, maintenance, metrics, outages, profiles, quality,
+    segments, sessions, step_flow,
 )
 from plateflow.plans import jobs
 from plateflow.plans.clickstream import Clickstream
@@ -439,6 +440,20 @@ def channel_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return lifetime_value.channel_lifetime_value(cs.cohorts, cs.user_segments, cs.paid_orders)
 
 
+def restaurant_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant: late deliveries, mean delay, and whether customers served late return less often."""
+    cs = _cs(spark, folder)
+    paid = _write(spark, folder, "paid_orders", cs.paid_orders)  # read as deliveries and as returns
+    return deliveries.restaurant_delivery_report(paid, cs.restaurants)
+
+
+def profile_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile version with its validity and the orders placed under it (written)."""
+    cs = _cs(spark, folder)
+    versions = _write(spark, folder, "profile_versions", profiles.profile_versions(cs.raw.users))
+    return _write(spark, folder, "profile_history", profiles.credit_to_versions(versions, cs.paid_orders))
+
+
 def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages in order into one run folder; returns the row count of every table written."""
     cs = _cs(spark, folder)

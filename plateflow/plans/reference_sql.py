@@ -891,6 +891,46 @@ SELECT acquisition_channel, cohort_start_date, week_index, count(*) AS users, co
        count(*) FILTER (WHERE n >= 2) AS repeat_buyers, sum(cents) / 100.0 AS revenue, {_rr('sum(cents)', '100 * count(*)', 2)} AS revenue_per_user
 FROM bought GROUP BY 1, 2, 3
 """
+RESTAURANT_DELIVERY_REPORT_SQL = _WITH + f"""
+, o AS (SELECT *, CAST(order_datetime AS DATE) AS day FROM paid_orders)
+, judged AS (
+  SELECT restaurant_id, delivery_time_min - avg_delivery_min AS delay, day + 56 <= (SELECT max(day) FROM o) AS followed,
+         EXISTS (SELECT 1 FROM o n WHERE n.user_id = o.user_id AND n.order_datetime > o.order_datetime AND n.day <= o.day + 56) AS returned
+  FROM o JOIN restaurants USING (restaurant_id) WHERE delivery_time_min > 0
+)
+SELECT restaurant_id, count(*) AS deliveries, count(*) FILTER (WHERE delay > 0) AS late_deliveries,
+       {_rr('sum(delay)', 'count(*)', 2)} AS avg_delay_min,
+       count(*) FILTER (WHERE followed AND delay <= 0) AS on_time_followed,
+       count(*) FILTER (WHERE followed AND delay <= 0 AND returned) AS on_time_returned,
+       count(*) FILTER (WHERE followed AND delay > 0) AS late_followed,
+       count(*) FILTER (WHERE followed AND delay > 0 AND returned) AS late_returned
+FROM judged GROUP BY 1
+"""
+PROFILE_HISTORY_JOB_SQL = _WITH + f"""
+, landed AS (
+  SELECT DISTINCT user_id, loaded_at, {_label('device')} AS device, {_label('acquisition_channel')} AS acquisition_channel, age,
+         {_label('gender')} AS gender, {_label('city')} AS city FROM app_users WHERE user_id IS NOT NULL
+)
+, compared AS (
+  SELECT *, row_number() OVER w = 1 OR device IS DISTINCT FROM lag(device) OVER w OR age IS DISTINCT FROM lag(age) OVER w
+         OR acquisition_channel IS DISTINCT FROM lag(acquisition_channel) OVER w OR gender IS DISTINCT FROM lag(gender) OVER w
+         OR city IS DISTINCT FROM lag(city) OVER w AS starts
+  FROM landed WINDOW w AS (PARTITION BY user_id ORDER BY loaded_at)
+)
+, versions AS (
+  SELECT *, row_number() OVER w AS version, lead(loaded_at) OVER w AS valid_to
+  FROM compared WHERE starts WINDOW w AS (PARTITION BY user_id ORDER BY loaded_at)
+)
+, placed AS (
+  SELECT o.user_id, o.order_value, 1 + count(v.version) AS version
+  FROM paid_orders o LEFT JOIN versions v ON v.user_id = o.user_id AND v.version > 1 AND v.loaded_at <= o.order_datetime
+  GROUP BY o.order_id, o.user_id, o.order_value
+)
+, sales AS (SELECT user_id, version, count(*) AS orders, sum(order_value) AS revenue FROM placed GROUP BY 1, 2)
+SELECT v.user_id, v.version, device, acquisition_channel, age, gender, city, CASE WHEN v.version > 1 THEN loaded_at END AS valid_from,
+       valid_to, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue
+FROM versions v LEFT JOIN sales USING (user_id, version)
+"""
 
 
 def _collect() -> dict[str, str]:
