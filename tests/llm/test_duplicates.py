@@ -110,7 +110,6 @@ def test_near_copies_match_brute_force(spark):
 def test_large_groups_and_chains_match_brute_force(spark, monkeypatch):
     """Blocks are made tiny, so that every group takes many; a chain of texts drifts from one word to the next."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
-    monkeypatch.setattr(near_duplicates, "SKETCH_BLOCK", 6)
     rng = random.Random(8)
     texts = []
     for step in (0, 2, 6, 9, 12, 40):  # words replaced from one text of a chain to the next, of 120
