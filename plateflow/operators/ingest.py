@@ -25,7 +25,7 @@ LOADED_AT = "loaded_at"
 COPY_BLOCK = 100_000
 
 
-def keep_first_loaded(df: DataFrame, key: str, order_col: str = LOADED_AT) -> DataFrame:
+def keep_first_loaded(df: DataFrame, key: str, order_col: str | Column = LOADED_AT) -> DataFrame:
     """One row per non-NULL ``key``: the row with the smallest ``order_col``.
 
     Rows equal in key and ``order_col`` are copies, so the choice is determined.

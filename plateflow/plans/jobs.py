@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators import drivers, ingest, insights, metrics, quality, visits
+from plateflow.operators import drivers, ingest, insights, metrics, payments, quality, visits
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.csv_landing import read_records, typed_records
 from plateflow.sources.raw import RawTables
@@ -158,6 +158,26 @@ def alert_drivers_job(cs: Clickstream, out_folder: str) -> DataFrame:
     return _write(drivers.alert_drivers(days, activity), out_folder, "alert_drivers")
 
 
+def pair_payments(rows: DataFrame, out_folder: str, hours: int = 6) -> DataFrame:
+    """Payments and orders, as pairs where they belong together.
+
+    Blocks of ``hours`` settle nearly all; what they leave open goes on to blocks twice as long.
+    """
+    settled = []
+    while not settled or not rows.isEmpty():
+        found = _write(payments.settle_blocks(rows, hours), out_folder, f"blocks_of_{hours}_hours")
+        settled.append(found.filter("settled"))
+        rows, hours = found.filter("not settled").drop("settled"), 2 * hours
+    return reduce(DataFrame.unionByName, settled)
+
+
+def payment_reconciliation_job(cs: Clickstream, out_folder: str) -> DataFrame:
+    """Writes every payment and every successful order once, with what became of it."""
+    orders = payments.corrected_orders(cs.raw.orders, cs.clean_users)
+    pairs = pair_payments(payments.payments_and_orders(cs.timed_events, orders), out_folder)
+    return _write(payments.reconciled_payments(pairs), out_folder, "reconciled_payments")
+
+
 def insight_rows(cs: Clickstream, created_at: Column) -> DataFrame:
     """The five headline insights as one numbered feed."""
     return insights.insight_feed(

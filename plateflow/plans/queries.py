@@ -412,6 +412,11 @@ def visit_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.visit_revenue_job(_cs(spark, folder), _out(spark, folder, "visits"))
 
 
+def payment_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """In-app payments with their orders, payments without one, and orders never paid in the app (written)."""
+    return jobs.payment_reconciliation_job(_cs(spark, folder), _out(spark, folder, "payments"))
+
+
 def visit_step_flow(spark: SparkSession, folder: str) -> DataFrame:
     """What follows each kind of event within visits, how often and how soon."""
     return step_flow.visit_step_flow(_cs(spark, folder).sessionized)
