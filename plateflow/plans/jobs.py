@@ -12,13 +12,14 @@ partial tables behind the published pointer.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators import drivers, ingest, insights, metrics, payments, quality, visits
+from plateflow.operators import churn, drivers, ingest, insights, metrics, payments, quality, recommendations, visits
 from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.csv_landing import read_records, typed_records
 from plateflow.sources.raw import RawTables
@@ -178,6 +179,19 @@ def payment_reconciliation_job(cs: Clickstream, out_folder: str) -> DataFrame:
     return _write(payments.reconciled_payments(pairs), out_folder, "reconciled_payments")
 
 
+def restaurant_recommendations_job(cs: Clickstream, out_folder: str) -> DataFrame:
+    """Writes what users know and how restaurants are bound by it, then each user's ten best new restaurants."""
+    known = _write(recommendations.known_restaurants(cs.clean_events, cs.clean_orders), out_folder, "known_restaurants")
+    bonds = _write(recommendations.restaurant_bonds(known), out_folder, "restaurant_bonds")
+    return _write(recommendations.recommend(known, bonds, cs.raw.delistings), out_folder, "recommendations")
+
+
+def churn_risk_job(cs: Clickstream, out_folder: str, as_of: dt.date) -> DataFrame:
+    """Writes what each user did by day, then every user's chance of not returning within eight weeks of ``as_of``."""
+    days = _write(churn.user_days(cs.timed_events, cs.paid_orders), out_folder, "user_days")
+    return _write(churn.churn_risk(days, as_of), out_folder, "churn_risk")
+
+
 def insight_rows(cs: Clickstream, created_at: Column) -> DataFrame:
     """The five headline insights as one numbered feed."""
     return insights.insight_feed(

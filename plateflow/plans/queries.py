@@ -9,6 +9,7 @@ data, never from the wall clock.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -417,6 +418,16 @@ def payment_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.payment_reconciliation_job(_cs(spark, folder), _out(spark, folder, "payments"))
 
 
+def restaurant_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten restaurants for each user that they don't know yet, by what users with the same restaurants know (written)."""
+    return jobs.restaurant_recommendations_job(_cs(spark, folder), _out(spark, folder, "recommendations"))
+
+
+def churn_risk_job(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 5, 12)) -> DataFrame:
+    """Every user's probability of not returning within eight weeks, learned from behaviour before ``as_of`` (written)."""
+    return jobs.churn_risk_job(_cs(spark, folder), _out(spark, folder, "churn"), as_of)
+
+
 def visit_step_flow(spark: SparkSession, folder: str) -> DataFrame:
     """What follows each kind of event within visits, how often and how soon."""
     return step_flow.visit_step_flow(_cs(spark, folder).sessionized)

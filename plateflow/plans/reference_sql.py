@@ -931,6 +931,22 @@ SELECT v.user_id, v.version, device, acquisition_channel, age, gender, city, CAS
        valid_to, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue
 FROM versions v LEFT JOIN sales USING (user_id, version)
 """
+RESTAURANT_RECOMMENDATIONS_JOB_SQL = _WITH + """
+, known AS (
+  SELECT user_id, restaurant_id FROM clean_events WHERE event_type = 'view_menu' AND restaurant_id IS NOT NULL
+  UNION SELECT user_id, restaurant_id FROM clean_orders WHERE success = 1 AND restaurant_id IS NOT NULL
+)
+, weighed AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS k, count(*) OVER (PARTITION BY restaurant_id) AS n FROM known)
+, bonds AS (
+  SELECT a.restaurant_id, b.restaurant_id AS other, sum(1 / (a.k - 1)) / sqrt(any_value(a.n) * any_value(b.n)) AS bond
+  FROM weighed a JOIN weighed b ON a.user_id = b.user_id AND a.restaurant_id <> b.restaurant_id GROUP BY 1, 2
+)
+, scores AS (SELECT user_id, other AS restaurant_id, round(sum(bond), 6) AS score FROM known JOIN bonds USING (restaurant_id) GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, restaurant_id) AS position, restaurant_id, score
+FROM scores ANTI JOIN known USING (user_id, restaurant_id)
+WHERE score > 0 AND restaurant_id NOT IN (SELECT restaurant_id FROM restaurant_delistings)
+QUALIFY position <= 10
+"""
 
 
 def _collect() -> dict[str, str]:
