@@ -3,7 +3,9 @@
 A tree splits the vectors of a label again and again at the median of their
 projections on a random direction. Vectors near a split go to both sides, so close
 ones seldom part, and many trees leave practically no pair unseen. Vectors are
-compared within leaves only. Equal vectors are one class from the start.
+compared within leaves only. Equal vectors are one class from the start. Linked pairs
+are not written: a leaf gives the number of links of each vector and just enough links
+to hold its groups together. A pair counts in the first leaf that holds both.
 
 All trees grow together, one level at a time, by grouping rows; no node is ever
 gathered in one place. A leaf that can't be split is compared in blocks, two by
@@ -30,8 +32,10 @@ LEVELS = 24
 #: Half the width of the band whose vectors go to both sides, in standard deviations
 #: of the difference between the projections of two vectors at the threshold.
 SPILL = 0.5
-#: A part with more than this share of its parent isn't split again: its vectors are too close.
-SHRINK = 0.75
+#: A direction splits a node only if this share of its vectors, at most, goes to both sides.
+SHARED = 0.25
+#: Directions tried in a row before a node is left whole: its vectors are too close.
+TRIES = 3
 
 
 def _projected(trees: int, levels: int):
@@ -56,18 +60,44 @@ def _projected(trees: int, levels: int):
     return run
 
 
+def _met_before(homes: np.ndarray, left: np.ndarray, right: np.ndarray, here: int) -> np.ndarray:
+    """Whether each vector on the left shares an earlier leaf than this one with each on the right."""
+    known = np.unique(np.concatenate([homes[i] for i in np.union1d(left, right)]))
+    known = known[known < here]
+    inside = [np.array([np.isin(known, homes[i], assume_unique=True) for i in side], np.float32) for side in (left, right)]
+    return inside[0] @ inside[1].T > 0
+
+
 def _compared(min_cosine: float):
+    """Vectors of two blocks of a leaf: how many each is ``linked`` with across them, and one link ``a``-``b`` to its group."""
     def run(group: pa.Table) -> pa.Table:
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        block, ids = group["block"].to_numpy(), group["id"].to_numpy()
+        block, ids, sizes = (group[c].to_numpy() for c in ("block", "id", "size"))
         units = np.stack(group["unit"].to_numpy())
         left = np.flatnonzero(block == low)
         right = left if low == high else np.flatnonzero(block == high)
-        i, j = np.nonzero(units[left] @ units[right].T >= min_cosine - 1e-9)
-        a, b = ids[left[i]], ids[right[j]]
-        cosine = np.einsum("ij,ij->i", units[left[i]], units[right[j]])
-        true = (cosine >= min_cosine) & ((a < b) if low == high else (a != b))
-        return pa.table({"a": np.minimum(a, b)[true], "b": np.maximum(a, b)[true]})
+        cosine = units[left] @ units[right].T
+        near = cosine >= min_cosine + 1e-9
+        i, j = np.nonzero(~near & (cosine >= min_cosine - 1e-9))  # too close to call from a matrix product
+        near[i, j] = np.einsum("ij,ij->i", units[left[i]], units[right[j]]) >= min_cosine
+        near &= ids[left][:, None] != ids[right]
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        left, right, near = left[rows], right[columns], near[np.ix_(rows, columns)]
+        if not near.size:
+            return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "linked")})
+        near &= ~_met_before(group["homes"].to_numpy(), left, right, group["home"][0].as_py())
+
+        head, none, before = np.arange(len(left)), len(left), None
+        while before is None or (head != before).any():
+            before = head
+            across = np.where(near, head[:, None], none).min(axis=0)
+            head = np.minimum(head, np.where(near, across, none).min(axis=1))
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        backward = near.T @ sizes[left] if low != high else np.zeros(len(right), np.int64)
+        return pa.table({
+            "a": np.concatenate([ids[left[rows]], ids[right[columns]]]),
+            "b": ids[left[np.concatenate([head[rows], across[columns]])]],
+            "linked": np.concatenate([(near @ sizes[right])[rows], backward[columns]])})
     return run
 
 
@@ -76,24 +106,26 @@ def _leaves(classes: DataFrame, trees: int, leaf: int, levels: int, band: float)
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
     wide = classes.select("label", "id", "places", tree)
     own = F.slice("places", F.col("tree") * levels + 1, F.lit(levels))
-    open_ = stage(wide.select("label", "tree", F.lit(1).cast("long").alias("node"),
-                                 F.lit(None).cast("long").alias("parent_n"), "id", own.alias("places")))
-    final = (F.col("n") <= leaf) | F.coalesce(F.col("n") > SHRINK * F.col("parent_n"), F.lit(False))
+    open_ = stage(wide.select("label", "tree", F.lit(1).cast("long").alias("node"), F.lit(0).alias("tried"), "id", own.alias("places")))
+    low, middle, high = (F.col("marks")[i] for i in range(3))
+    splits = (low < middle - band) & (high > middle + band)
+    final = (F.col("n") <= leaf) | (~splits & (F.col("tried") >= TRIES - 1))
+    shares = F.array(*[F.lit(0.5 + x) for x in (-SHARED / 2, 0.0, SHARED / 2)])
     done = None
     for level in range(levels):
         place = F.element_at("places", level + 1)
         nodes = stage(open_.groupBy("label", "tree", "node").agg(
-            F.count(F.lit(1)).alias("n"), F.first("parent_n").alias("parent_n"), F.percentile_approx(place, F.lit(0.5), F.lit(200)).alias("middle")))
-        small = open_.drop("parent_n").join(nodes.where(final), ["label", "tree", "node"])
+            F.count(F.lit(1)).alias("n"), F.first("tried").alias("tried"), F.percentile_approx(place, shares, F.lit(200)).alias("marks")))
+        small = open_.drop("tried").join(nodes.where(final), ["label", "tree", "node"])
         small = small.select("label", "tree", "node", "id")
         done = small if done is None else done.unionByName(small)
         if not nodes.where(~final).limit(1).count():
             return done
         side = F.explode(F.filter(F.array(
-            F.when(place <= F.col("middle") + band, F.col("node") * 2),
-            F.when(place > F.col("middle") - band, F.col("node") * 2 + 1)), lambda x: x.isNotNull())).alias("node")
-        split = open_.drop("parent_n").join(nodes.where(~final), ["label", "tree", "node"])
-        open_ = stage(split.select("label", "tree", side, F.col("n").alias("parent_n"), "id", "places"))
+            F.when(~splits | (place <= middle + band), F.col("node") * 2),
+            F.when(splits & (place > middle - band), F.col("node") * 2 + 1)), lambda x: x.isNotNull())).alias("node")
+        split = open_.drop("tried").join(nodes.where(~final), ["label", "tree", "node"])
+        open_ = stage(split.select("label", "tree", side, F.when(splits, 0).otherwise(F.col("tried") + 1).alias("tried"), "id", "places"))
     return done.unionByName(open_.select("label", "tree", "node", "id"))
 
 
@@ -125,18 +157,17 @@ def vector_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
 
     length = placed.agg(F.min(F.size("unit"))).first()[0] or 1
     band = SPILL * float(np.sqrt(2 * (1 - min_cosine) / length))
-    leaves = stage(_leaves(placed, trees, leaf, levels, band))
+    leaves = stage(_leaves(placed, trees, leaf, levels, band).withColumn("home", F.xxhash64("tree", "node")))
     blocks = leaves.groupBy("label", "tree", "node").agg(F.ceil(F.count(F.lit(1)) / leaf).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")
     dealt = leaves.join(blocks, ["label", "tree", "node"]).withColumn("block", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = dealt.join(placed.select("id", "unit"), "id").select(
-        "label", "tree", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "unit")
-    links = stage(pairs.groupBy("label", "tree", "node", "low", "high").applyInArrow(_compared(min_cosine), "a long, b long").distinct())
+    housed = placed.select("id", "size", "unit").join(leaves.groupBy("id").agg(F.collect_set("home").alias("homes")), "id")
+    pairs = dealt.join(housed, "id").select(
+        "label", "home", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "size", "unit", "homes")
+    links = stage(pairs.groupBy("label", "home", "low", "high").applyInArrow(_compared(min_cosine), "a long, b long, linked long"))
 
-    sizes = classes.select(F.col("id").alias("b"), F.col("size").alias("more"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degree = both.join(sizes, "b").groupBy(F.col("a").alias("id")).agg(F.sum("more").alias("linked"))
+    degree = links.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
     named = classes.join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
         "label", "digest", "first_id", "id", "size", F.coalesce("component", "id").alias("component"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

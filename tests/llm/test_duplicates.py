@@ -163,6 +163,21 @@ def test_vector_copies_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
 
 
+@pytest.mark.parametrize("leaf", [15, 400])
+def test_links_of_tight_groups_are_counted_once(spark, leaf):
+    """Groups larger than a leaf, chains at the threshold, and lone vectors."""
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((4, 16))
+    vectors = np.concatenate([centres[0] + 0.05 * rng.standard_normal((150, 16)), centres[1] + 0.2 * rng.standard_normal((150, 16)),
+                              centres[2] + np.linspace(0, 3, 60)[:, None] * centres[3], rng.standard_normal((90, 16))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & ~np.eye(len(unit), dtype=bool)
+    want = groups(range(len(unit)), zip(*(x.tolist() for x in np.nonzero(near)), strict=True))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_copies(rows, label_col=None, leaf=leaf).collect()
+    assert {r.id: (r.n_links, r.component_id) for r in found} == {i: (int(near[i].sum()), want[i]) for i in want}
+
+
 @pytest.mark.parametrize("find", [exact_copies, near_copies, drop_exact_copies, drop_near_copies])
 def test_no_rows(spark, find):
     assert find(spark.createDataFrame([], SCHEMA)).collect() == []
