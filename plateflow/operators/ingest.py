@@ -45,6 +45,17 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
+def rows_of_repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose non-NULL ``key`` occurs more than once, and the few whose key shares its hash with another.
+
+    Only hashes are counted, and each task holds just the repeated ones while the
+    rows pass by, so wide rows take no memory.
+    """
+    rows = df.filter(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key))
+    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash")
+    return rows.join(repeated.hint("shuffle_hash"), on="_hash", how="left_semi").select(*df.columns)
+
+
 def repeated_rows(df: DataFrame, key: str, order_col: str = LOADED_AT) -> DataFrame:
     """Rows dropped by :func:`keep_first_loaded`, one output row per dropped row.
 
@@ -309,11 +320,15 @@ def repeated_key_rows(
     """Raw rows dropped for a repeated key (after orphan removal), with the kept row's load time.
 
     ``conflicting`` marks a dropped row that differs from the kept one in any
-    column other than ``loaded_at``.
+    column other than ``loaded_at``. Rows whose key comes once are never dropped, so
+    they leave first and only the others are searched for orphans and compared.
     """
-    events = known_restaurant_rows(known_user_rows(app_events, users_clean), restaurants)
-    orders = known_restaurant_rows(known_user_rows(food_orders, users_clean), restaurants)
-    parts = [("users", app_users, "user_id"), ("events", events, "event_id"), ("orders", orders, "order_id")]
+    users = rows_of_repeated_keys(app_users, "user_id")
+    events, orders = (
+        known_restaurant_rows(known_user_rows(rows_of_repeated_keys(df, key), users_clean), restaurants)
+        for df, key in ((app_events, "event_id"), (food_orders, "order_id"))
+    )
+    parts = [("users", users, "user_id"), ("events", events, "event_id"), ("orders", orders, "order_id")]
     out = None
     for label, df, key in parts:
         rows = repeated_rows(df, key).select(

@@ -256,6 +256,13 @@ def test_first_loaded_row_wins_and_repeats_are_listed(spark):
     ]
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    rows = [("a", "x"), ("a", "y"), ("b", "x"), (None, "x"), (None, "x"), ("c", "z"), ("c", "z")]
+    found = ingest.rows_of_repeated_keys(spark.createDataFrame(rows, "event_id string, city string"), "event_id")
+    assert found.columns == ["event_id", "city"]
+    assert sorted(map(tuple, found.collect())) == [("a", "x"), ("a", "y"), ("c", "z"), ("c", "z")]
+
+
 def test_plans_stay_in_the_jvm(spark):
     rows = [("a", 1, "view_menu", ts("2025-01-01 10:00:00"))]
     plan = sessions.sessionize(events_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
