@@ -285,7 +285,7 @@ def test_gap_sensitivity_equals_sessionizing_with_each_gap(spark):
         assert got[g] == want
 
 
-def test_every_raw_row_has_one_fate(spark):
+def test_every_raw_row_has_one_fate(spark, monkeypatch):
     rng = random.Random(6)
     at = ts("2025-03-01 10:00:00")
     rows = [(rng.choice([None, "hot", "hot", "a", "b", "c"]), rng.choice([1, 1, 1, 2, None]), rng.choice([None, 5, 5, 6]),
@@ -304,3 +304,11 @@ def test_every_raw_row_has_one_fate(spark):
         else:
             assert fates[n] == "repeated_key" or (fates[n] == "kept" and loaded == first[key])
     assert sum(f == "kept" for f in fates.values()) == 4
+
+    # Keys with few copies are brought together once, by key alone; those with many are dealt into groups first.
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("_group" not in line and "row_number" in line for line in plan.splitlines()) == 1
+    monkeypatch.setattr(ingest, "MANY_COPIES", 50)
+    dealt = ingest.mark_rows(df, "event_id", spark.createDataFrame([(1,)], "user_id long"), spark.createDataFrame([(5,)], "restaurant_id long"))
+    count = "select fate, event_id, min(if(fate = 'kept', loaded_at, null)), count(*) from {df} group by all"
+    assert sorted(map(str, spark.sql(count, df=dealt).collect())) == sorted(map(str, spark.sql(count, df=marked).collect()))
