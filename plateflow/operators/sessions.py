@@ -48,19 +48,7 @@ def sessionize(
     chunks = events.groupBy("user_id", "_chunk").agg(
         F.min(t).alias("_first_ts"), F.max(t).alias("_last_ts")
     )
-    by_user = Window.partitionBy("user_id").orderBy("_chunk")
-    chunks = (
-        chunks.withColumn("_prev_last", F.lag("_last_ts").over(by_user))
-        .withColumn(
-            "_starts",
-            gap_starts_session(F.col("_prev_last"), F.col("_first_ts"), gap_minutes).cast("int"),
-        )
-        .withColumn(
-            "_session_no",
-            F.sum("_starts").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-        .select("user_id", "_chunk", "_prev_last", "_starts", "_session_no")
-    )
+    chunks = numbered_chunks(chunks, gap_minutes)
 
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(ts, "event_id")
     events = events.withColumn("_local_prev", F.lag(t).over(in_chunk))
@@ -76,12 +64,35 @@ def sessionize(
         F.when(first_in_chunk, F.col("_prev_last")).otherwise(F.col("_local_prev")).alias("prev_event_dt"),
         F.when(first_in_chunk, F.col("_starts")).otherwise(F.lit(0)).cast("int").alias("is_new_session"),
         session_no.alias("session_no"),
-        F.concat(F.col("user_id").cast("string"), F.lit("_"), session_no.cast("string")).alias(
-            "session_id_generated"
-        ),
+        session_id(F.col("user_id"), session_no).alias("session_id_generated"),
     )
 
 
+def numbered_chunks(chunks: DataFrame, gap_minutes: int) -> DataFrame:
+    """Chunks of users' events with the number of the session that each belongs to.
+
+    ``chunks`` have ``user_id``, ``_chunk``, ``_first_ts`` and ``_last_ts``. Adds
+    ``_prev_last``, the time of the user's last event before, and ``_starts``, 1 where a session starts.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("_chunk")
+    return (
+        chunks.withColumn("_prev_last", F.lag("_last_ts").over(by_user))
+        .withColumn(
+            "_starts",
+            gap_starts_session(F.col("_prev_last"), F.col("_first_ts"), gap_minutes).cast("int"),
+        )
+        .withColumn(
+            "_session_no",
+            F.sum("_starts").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        .select("user_id", "_chunk", "_prev_last", "_starts", "_session_no")
+    )
+
+
+def session_id(user_id: Column, session_no: Column) -> Column:
+    return F.concat(user_id.cast("string"), F.lit("_"), session_no.cast("string"))
+
+
 def chunk_minutes(gap_minutes: int) -> int:
     """Largest divisor of a day (in minutes) not above ``gap_minutes``, so chunks never span a gap."""
     for m in range(max(1, min(gap_minutes, 1440)), 0, -1):

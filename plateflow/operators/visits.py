@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions import idiv, seconds_between
 from plateflow.operators.metrics import PAYMENT_TYPES
-from plateflow.operators.sessions import chunk_minutes, sessionize, wall_clock_chunk
+from plateflow.operators.sessions import chunk_minutes, numbered_chunks, session_id, wall_clock_chunk
 
 #: Event types of the journey's stages, in their order.
 JOURNEY = (("browse_restaurant",), ("view_menu",), ("add_to_cart",), ("start_checkout",), PAYMENT_TYPES)
@@ -33,8 +33,8 @@ def _advance(events: Column) -> Column:
         reached, lambda n: F.when(n + 1 == event["stage"], event["stage"]).otherwise(n)))
 
 
-def visit_minutes(timed_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per visit and minute with events.
+def event_minutes(timed_events: DataFrame) -> DataFrame:
+    """Events reduced to one row per user and minute.
 
     Has the first and last event time, the cart value, whether checkout and payment
     events occurred, and ``advance``: how far the journey gets by this minute's events.
@@ -44,9 +44,7 @@ def visit_minutes(timed_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.when(
         stage.isNotNull(), F.struct(t.alias("t"), "event_id", stage.alias("stage")))))
     cart = F.when(F.col("event_type") == "add_to_cart", F.col("product_price") * F.col("quantity"))
-    return sessionize(timed_events, gap_minutes, keep=("product_price", "quantity")).groupBy(
-        "user_id", "session_id_generated", wall_clock_chunk(t, 1).alias("minute")
-    ).agg(
+    return timed_events.groupBy("user_id", wall_clock_chunk(t, 1).alias("minute")).agg(
         F.min(t).alias("first_event"), F.max(t).alias("last_event"), F.sum(cart).alias("cart_value"),
         F.bool_or(F.col("event_type") == "start_checkout").alias("checkout"),
         F.bool_or(F.col("event_type").isin(*PAYMENT_TYPES)).alias("payment"),
@@ -54,6 +52,22 @@ def visit_minutes(timed_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def with_visits(minutes: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The rows of :func:`event_minutes` with their visit, the session that ``sessions.sessionize`` gives their events."""
+    minutes = minutes.withColumn("_chunk", wall_clock_chunk(F.col("first_event"), gap_minutes))
+    chunks = minutes.groupBy("user_id", "_chunk").agg(
+        F.min("first_event").alias("_first_ts"), F.max("last_event").alias("_last_ts"))
+    visits = numbered_chunks(chunks, gap_minutes).select(
+        "user_id", "_chunk", session_id(F.col("user_id"), F.col("_session_no")).alias("session_id_generated"))
+    return minutes.join(visits, on=["user_id", "_chunk"]).select(
+        "user_id", "session_id_generated", *[c for c in minutes.columns if c not in ("user_id", "_chunk")])
+
+
+def visit_minutes(timed_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit and minute with events, as in :func:`event_minutes`."""
+    return with_visits(event_minutes(timed_events), gap_minutes)
+
+
 def credit_orders(paid_orders: DataFrame, minutes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Every order with the visit it came from (``session_id_generated``), NULL if it came from none.
 

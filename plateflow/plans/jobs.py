@@ -143,8 +143,12 @@ def anomaly_alert_job(spark: SparkSession, clean_folder: str, stage_folder: str)
 
 
 def visit_revenue_job(cs: Clickstream, out_folder: str) -> DataFrame:
-    """Writes ``visit_minutes``, ``order_visits`` (every successful order with its visit, or none) and the visits."""
-    minutes = _write(visits.visit_minutes(cs.timed_events), out_folder, "visit_minutes")
+    """Writes ``visit_minutes``, ``order_visits`` (every successful order with its visit, or none) and the visits.
+
+    Events are cleaned and reduced to ``event_minutes`` first, once for all that follows.
+    """
+    minutes = _write(visits.event_minutes(cs.timed_events), out_folder, "event_minutes")
+    minutes = _write(visits.with_visits(minutes), out_folder, "visit_minutes")
     credited = _write(visits.credit_orders(cs.paid_orders, minutes), out_folder, "order_visits")
     return _write(visits.visit_revenue(minutes, credited), out_folder, "visit_revenue")
 

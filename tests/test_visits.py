@@ -88,6 +88,19 @@ def test_other_timeouts_find_the_same_visits(spark):
     assert {r.order_id: r.session_id_generated for r in credited.collect()} == plain_visits(events, orders, 7)[1]
 
 
+def test_minutes_get_the_sessions_of_their_events(spark):
+    rng, t, rows = random.Random(7), dt.datetime(2025, 3, 1, 22), []
+    for i in range(400):
+        t += dt.timedelta(seconds=rng.choice([0, 20, 700, 1859, 1860, 4000]))
+        rows.append((f"e{i:03}", rng.choice([1, 1, 2]), "search", t, None, None))
+    events = spark.createDataFrame(rows, EVENTS)
+    minutes = visits.event_minutes(events)
+    assert minutes.count() < 400 and "session_id_generated" not in minutes.columns
+    want = sessions.sessionize(events).groupBy("session_id_generated").agg(F.min("event_datetime"), F.max("event_datetime"))
+    found = visits.with_visits(minutes).groupBy("session_id_generated").agg(F.min("first_event"), F.max("last_event"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_silent_hours_across_midnight_are_one_incident(spark):
     start, silent = dt.datetime(2025, 3, 1), range(9 * 24 + 22, 10 * 24 + 3)
     rows = [(f"{h}-{i}", 1, kind, start + dt.timedelta(hours=h, minutes=i), None, None)
