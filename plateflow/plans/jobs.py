@@ -24,7 +24,7 @@ from plateflow.plans.clickstream import Clickstream
 from plateflow.sources.csv_landing import read_records, typed_records
 from plateflow.sources.raw import RawTables
 from plateflow.sources.schemas import SCHEMAS, SPECS
-from plateflow.sources.store import join_path, path_exists, read_table, write_table
+from plateflow.sources.store import COMPRESSION, join_path, path_exists, read_table, write_table
 
 def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(df, join_path(folder, name))
@@ -53,7 +53,7 @@ def ingest_landing_job(spark: SparkSession, raw_folder: str, out_folder: str) ->
     def land(source: DataFrame, name: str, key: str, clean_name: str, tidy, *parents: DataFrame) -> DataFrame:
         rows = ingest.mark_rows(source, key, *parents)
         path = join_path(out_folder, "marked", name)
-        rows.write.mode("overwrite").partitionBy("fate").parquet(path)
+        rows.write.mode("overwrite").option("compression", COMPRESSION).partitionBy("fate").parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
         marked.append(rows.groupBy(F.lit(name).alias("table_name"), F.concat(F.lit("rows_"), "fate").alias("m")).agg(F.count(F.lit(1)).alias("n")))
         return _write(tidy(rows.filter(F.col("fate") == ingest.KEPT).drop("fate")), out_folder, clean_name)

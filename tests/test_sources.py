@@ -14,6 +14,7 @@ from plateflow.plans.incremental import StateFolder
 from plateflow.plans.jobs import csv_landing_job
 from plateflow.sources.csv_io import CORRUPT, load_csv, load_csv_table
 from plateflow.sources.schemas import SCHEMAS
+from plateflow.sources.store import write_table
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
@@ -88,3 +89,11 @@ def test_unreadable_state_is_not_empty_state(spark, tmp_path):
         file.write("not parquet")
     with pytest.raises(Exception, match="parquet|Parquet|PARQUET"):
         state.latest()
+
+
+def test_stored_ids_are_packed(spark, tmp_path):
+    ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("event_id"))
+    stored = write_table(ids, str(tmp_path / "ids"))
+    assert stored.count() == 20_000
+    size = sum(part.stat().st_size for part in (tmp_path / "ids").glob("*.parquet"))
+    assert size < 0.75 * 20_000 * 32
