@@ -88,6 +88,11 @@ def daily_activity(timed_events: DataFrame, stages: dict[str, tuple[str, ...]] =
     return activity_chunks(timed_events, stages).groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in names])
 
 
+def day_totals(timed_events: DataFrame) -> DataFrame:
+    """:func:`daily_activity` with ``payment_events`` as well: all that :func:`daily_kpis` needs to know of the events."""
+    return daily_activity(timed_events, STAGE_EVENT_COUNTS | {"payment_events": PAYMENT_TYPES})
+
+
 def daily_baselines(daily: DataFrame, n: int = TRAILING_ROWS) -> DataFrame:
     """Adds the mean of the previous ``n`` rows (4 decimals) for events, users and sessions."""
     w = trailing("activity_date", n=n)
@@ -176,7 +181,7 @@ BASELINE_METRICS = [
 
 def daily_kpis(
     clean_users: DataFrame, timed_events: DataFrame, clean_orders: DataFrame, days: DataFrame | None = None,
-    per: tuple[str, ...] = (),
+    per: tuple[str, ...] = (), totals: DataFrame | None = None,
 ) -> DataFrame:
     """Per day with a signup, an event or a successful order: the platform KPIs.
 
@@ -184,12 +189,15 @@ def daily_kpis(
     order_complete) per start_checkout event that day. Missing counts are 0,
     undefined ratios NULL. Each ``activity_date`` of ``days`` gets a row in any case.
     All tables may have the columns ``per``; rows that differ there are counted apart.
+    With ``totals``, the :func:`day_totals` of the events, these aren't read again.
     """
     day = F.coalesce(F.to_date(F.col("signup_datetime")), F.col("signup_date"))
     signups = clean_users.filter(day.isNotNull()).select(
         *per, day.alias("activity_date"), F.lit(1).alias("signups"), (F.col("churn_7d") == 1).cast("int").alias("_churned")
     )
-    activity = activity_chunks(timed_events, STAGE_EVENT_COUNTS | {"payment_events": PAYMENT_TYPES}, per=per)
+    activity = totals
+    if activity is None:
+        activity = activity_chunks(timed_events, STAGE_EVENT_COUNTS | {"payment_events": PAYMENT_TYPES}, per=per)
     paid = clean_orders.filter((F.col("success") == 1) & F.col("order_datetime").isNotNull()).select(
         *per, F.to_date("order_datetime").alias("activity_date"), F.lit(1).alias("orders"),
         cents(F.col("order_value")).alias("_cents"),

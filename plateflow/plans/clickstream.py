@@ -209,7 +209,9 @@ class Clickstream:
 
     @cached_property
     def daily_kpis(self) -> DataFrame:
-        return metrics.daily_kpis(self.clean_users, self.timed_events, self.clean_orders)
+        return metrics.daily_kpis(
+            self.clean_users, self.timed_events, self.clean_orders, totals=self._given.get("day_totals")
+        )
 
     @cached_property
     def kpi_baselines(self) -> DataFrame:

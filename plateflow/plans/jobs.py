@@ -124,7 +124,7 @@ def segmentation_job(spark: SparkSession, clean_folder: str, stage_folder: str)
 
 
 def anomaly_alert_job(spark: SparkSession, clean_folder: str, stage_folder: str) -> DataFrame:
-    """Writes daily activity, baselines and flags (platform and device) and the alerts.
+    """Writes day totals, daily activity, baselines and flags (platform and device) and the alerts.
 
     Uses ``sessionized_events`` and ``segment_daily_metrics`` from
     ``stage_folder`` when an earlier stage wrote them, else derives them.
@@ -134,7 +134,8 @@ def anomaly_alert_job(spark: SparkSession, clean_folder: str, stage_folder: str)
         path = join_path(stage_folder, name)
         if path_exists(spark, path):
             cs.use(name, read_table(spark, path))
-    daily = _write(cs.daily_activity, stage_folder, "daily_activity")
+    totals = _write(metrics.day_totals(cs.timed_events), stage_folder, "day_totals")
+    daily = _write(totals.drop("payment_events"), stage_folder, "daily_activity")
     base = _write(metrics.daily_baselines(daily), stage_folder, "daily_baselines")
     flags = _write(metrics.daily_anomaly_flags(base), stage_folder, "daily_anomaly_flags")
     seg_base = _write(cs.segment_baselines, stage_folder, "segment_baselines")
@@ -213,7 +214,7 @@ def insight_rows(cs: Clickstream, created_at: Column) -> DataFrame:
 def insight_job(spark: SparkSession, clean_folder: str, stage_folder: str, created_at: Column) -> DataFrame:
     """Writes and returns the insight feed, reading earlier stage tables where present."""
     cs = Clickstream.from_clean(spark, clean_folder)
-    for name in ("sessionized_events", "user_first_stages", "user_segments", "cohort_retention"):
+    for name in ("sessionized_events", "user_first_stages", "user_segments", "cohort_retention", "day_totals"):
         path = join_path(stage_folder, name)
         if path_exists(spark, path):
             cs.use(name, read_table(spark, path))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from plateflow.operators import metrics
 from plateflow.plans import jobs
+from plateflow.plans.clickstream import Clickstream
 from tests.conftest import sf_folder
 
 
@@ -26,3 +28,12 @@ def test_failed_stage_leaves_published_run_untouched(spark, tmp_path, monkeypatc
     with pytest.raises(RuntimeError):
         jobs.daily_batch_run(spark, folder, out, snapshot, created, run_id="second")
     assert jobs.current_run(spark, out).endswith("/first")
+
+
+def test_kpis_from_day_totals_read_no_events(spark):
+    cs = Clickstream(spark, sf_folder("sf0.001"))
+    want = sorted(cs.daily_kpis.collect(), key=repr)
+    totals = cs.use("day_totals", spark.createDataFrame(metrics.day_totals(cs.timed_events).collect(), metrics.day_totals(cs.timed_events).schema))
+    assert totals.drop("payment_events").schema == cs.daily_activity.schema
+    assert sorted(cs.daily_kpis.collect(), key=repr) == want
+    assert not [path for path in cs.daily_kpis.inputFiles() if "app_events" in path]
