@@ -5,13 +5,15 @@ newly landed raw rows (users, events, orders) is appended to a landed store.
 The users those rows touch are the only ones whose clean rows, sessions and
 first stages can change, so only they are recomputed, from all their landed
 rows (a late event can merge or split sessions anywhere in a user's history).
-Day-level tables are then recomputed for every day the changed users touch,
-before or after the change, which covers days reached by late rows.
-
-Tables keyed by user are cut into buckets of users. A batch reads and rewrites only
-the buckets of the users it touches, under ``<state>/<table>/v=<version>/bucket=<n>``;
-then it records the version in ``<state>/_versions``, together with the version that
-holds each bucket of every table. A batch that stops midway leaves its version
+Daily activity is a sum over users: it changes by what the recomputed users
+count for now, less what they counted for before. Daily KPIs are recomputed for
+every day these users touch, before or after the change. Both cover days reached by late rows.
+
+Tables keyed by user are cut into buckets of users. A batch writes only the rows of the
+users it touches, under ``<state>/<table>/v=<version>/bucket=<n>``. They replace what
+earlier versions hold of these users, who are listed in ``<state>/changed_users``. A
+bucket in many parts is written anew as a whole. Then the batch records its version in
+``<state>/_versions``, with the parts of every table. A batch that stops midway leaves its version
 unrecorded, and repeating it rewrites the same folders; a batch repeated after
 it completed finds no new rows beyond what the state already holds and leaves
 the results unchanged. A job never writes over a folder it reads.
@@ -20,11 +22,12 @@ the results unchanged. A job never writes over a folder it reads.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from plateflow.operators import funnel, ingest, metrics, sessions
 from plateflow.plans.clickstream import Clickstream
@@ -32,8 +35,13 @@ from plateflow.sources.schemas import SCHEMAS
 from plateflow.sources.store import join_path, list_names, path_exists
 
 LANDED = ("app_users", "app_events", "food_orders")
-#: A version's number of user buckets, and per table its schema and the version that holds each bucket.
-VERSION_SCHEMA = "version string, buckets int, tables map<string, struct<schema: string, versions: array<string>>>"
+#: A version's number of user buckets, and per table its schema, the last version with rows in each
+#: bucket, and all versions that a bucket consists of, with whether they have rows in it.
+VERSION_SCHEMA = ("version string, buckets int, tables map<string, struct<schema: string, versions: array<string>, "
+                  "parts: array<array<struct<version: string, filled: boolean>>>>>")
+#: A bucket in so many parts is written anew as a whole.
+MAX_PARTS = 16
+CHANGED_USERS = "changed_users"
 
 
 @dataclass
@@ -47,6 +55,7 @@ class StateFolder:
     folder: str
     buckets: int = 16
     _tables: dict[str, tuple[str, list[str]]] | None = None
+    _parts: dict[str, list[list[tuple[str, bool]]]] = field(default_factory=dict)
 
     @property
     def versions_path(self) -> str:
@@ -57,28 +66,70 @@ class StateFolder:
 
         An unreadable record raises.
         """
-        self._tables = {}
+        self._tables, self._parts = {}, {}
         if not path_exists(self.spark, self.versions_path):
             return None
         last = self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).orderBy(F.desc("version")).first()
         self.buckets = last.buckets
-        self._tables = {name: (part.schema, list(part.versions)) for name, part in last.tables.items()}
+        for name, table in last.tables.items():
+            self._tables[name] = (table.schema, list(table.versions))
+            parts = table.parts or [[(v, True)] if v else [] for v in table.versions]
+            self._parts[name] = [[(version, filled) for version, filled in of_bucket] for of_bucket in parts]
         return last.version
 
+    def written_by(self, name: str, version: str) -> bool:
+        """Whether ``version`` is the last that has rows of the small table ``name``."""
+        return name in self._tables and self._tables[name][1] == [version]
+
     def bucket_of(self, user_id: Column) -> Column:
         return F.coalesce(F.pmod(F.xxhash64(user_id), F.lit(self.buckets)), F.lit(0)).cast("int")
 
-    def table(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
-        """A table as it stands, or only some buckets of it; None if no batch has written it."""
+    def table(self, name: str, buckets: list[int] | None = None, users: DataFrame | None = None) -> DataFrame | None:
+        """A table as it stands, or only some buckets of it; None if no batch has written it.
+
+        With ``users``, which has distinct ids in ``user_id``, only their rows.
+        """
         if self._tables is None:
             self.latest()
         if name not in self._tables:
             return None
-        schema, versions = self._tables[name]
-        paths = [join_path(self.folder, name, f"v={v}", f"bucket={b}")
-                 for b, v in enumerate(versions) if v and (buckets is None or b in buckets)]
-        columns = StructType.fromJson(json.loads(schema))
-        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+        columns = StructType.fromJson(json.loads(self._tables[name][0]))
+        parts = {b: of_bucket for b, of_bucket in enumerate(self._parts[name]) if buckets is None or b in buckets}
+        rows = self._read(name, columns, [(v, b) for b, of_bucket in parts.items() for v, filled in of_bucket if filled])
+        if rows is None:
+            return self.spark.createDataFrame([], columns)
+        changes = self._read(CHANGED_USERS, StructType([StructField("user_id", LongType())]),
+                             [(v, b) for b, of_bucket in parts.items() for v, _ in of_bucket[1:]])
+        if changes is not None:
+            # Only the last version that touched a user has the user's rows as they stand.
+            last = changes.groupBy("user_id").agg(F.max("v").alias("_last"))
+            last = last if users is None else users.join(last, "user_id", "left")
+            rows = rows.join(last, "user_id", "left" if users is None else "inner").filter("_last is null or v >= _last")
+        elif users is not None:
+            rows = rows.join(users, "user_id", "left_semi")
+        return rows.select(*columns.fieldNames())
+
+    def _read(self, name: str, columns: StructType, parts: list[tuple[str, int]]) -> DataFrame | None:
+        """The rows in the given versions and buckets with their version ``v``, or None without any such part."""
+        if not parts:
+            return None
+        of_version: dict[str, list[int]] = {}
+        for version, bucket in parts:
+            of_version.setdefault(version, []).append(bucket)
+        path = join_path(self.folder, name)
+        schema = StructType([*columns.fields, StructField("v", StringType()), StructField("bucket", IntegerType())])
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(*[join_path(path, f"v={v}") for v in of_version])
+        wanted = [(F.col("v") == v) & F.col("bucket").isin(found) for v, found in of_version.items()]
+        return rows.filter(reduce(Column.__or__, wanted))
+
+    def change(self, version: str, users: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Store which users a batch touches; returns them, and their buckets."""
+        path = join_path(self.folder, CHANGED_USERS, f"v={version}")
+        users.select("user_id", self.bucket_of(F.col("user_id")).alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        touched = sorted(int(name.split("=")[1]) for name in list_names(self.spark, path) if name.startswith("bucket="))
+        if not touched:
+            return self.spark.createDataFrame([], "user_id bigint"), []
+        return self.spark.read.schema("user_id bigint").parquet(*[join_path(path, f"bucket={b}") for b in touched]), touched
 
     def landed(self, name: str, buckets: list[int]) -> DataFrame:
         """Landed raw rows of table ``name`` in the given buckets (every recorded or pending batch)."""
@@ -90,21 +141,41 @@ class StateFolder:
         rows = self.spark.read.schema(schema).parquet(path)
         return rows.filter(F.col("bucket").isin(buckets)).drop("batch", "bucket")
 
-    def write(self, name: str, version: str, df: DataFrame, buckets: list[int] | None = None) -> DataFrame:
-        """Write a table's rows of the given buckets anew, and return the table with them.
+    def merge(self, name: str, version: str, fresh: DataFrame, users: DataFrame, buckets: list[int]) -> DataFrame:
+        """Replace the rows of ``users``, whom :meth:`change` has stored and who lie in ``buckets``, by ``fresh``.
 
-        Without ``buckets`` the table is small and has one bucket only.
+        Returns ``fresh`` as it was written.
         """
+        crowded = [b for b in buckets if name in self._parts and len(self._parts[name][b]) >= MAX_PARTS]
+        if crowded:
+            old = self.table(name, crowded)
+            fresh = fresh.select(*old.columns).unionByName(old.join(users, on="user_id", how="left_anti"))
+        self._write(name, version, fresh, buckets, crowded)
+        filled = [(version, b) for b in buckets if self._parts[name][b][-1][1]]
+        rows = self._read(name, fresh.schema, filled)
+        if rows is None:
+            return self.spark.createDataFrame([], fresh.schema)
+        rows = rows.select(*fresh.columns)
+        return rows.join(users, on="user_id", how="left_semi") if crowded else rows
+
+    def write(self, name: str, version: str, df: DataFrame) -> DataFrame:
+        """Write a small table, which isn't kept by user, anew; returns it."""
+        self._write(name, version, df, None, [0])
+        return self.table(name)
+
+    def _write(self, name: str, version: str, df: DataFrame, buckets: list[int] | None, anew: list[int]) -> None:
         of_row = F.lit(0) if buckets is None else self.bucket_of(F.col("user_id"))
         path = join_path(self.folder, name, f"v={version}")
         # Rows of a bucket are brought together, but a bucket with a very heavy user is written by several tasks.
         df.withColumn("bucket", of_row).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         written = list_names(self.spark, path)
-        _, versions = self._tables.get(name, ("", [""] * (1 if buckets is None else self.buckets)))
+        size = 1 if buckets is None else self.buckets
+        _, versions = self._tables.get(name, ("", [""] * size))
+        parts = self._parts.setdefault(name, [[] for _ in range(size)])
         for b in [0] if buckets is None else buckets:
-            versions[b] = version if f"bucket={b}" in written else ""
+            parts[b] = ([] if b in anew else parts[b]) + [(version, f"bucket={b}" in written)]
+            versions[b] = max((v for v, filled in parts[b] if filled), default="")
         self._tables[name] = (df.schema.json(), versions)
-        return self.table(name)
 
     def land(self, name: str, batch: str, rows: DataFrame) -> None:
         """Stores a batch of raw rows; rewriting the same batch replaces it."""
@@ -114,7 +185,8 @@ class StateFolder:
 
     def record(self, version: str) -> None:
         """Make the tables as written so far the current ones."""
-        row = (version, self.buckets, self._tables or {})
+        tables = {name: (schema, versions, self._parts[name]) for name, (schema, versions) in (self._tables or {}).items()}
+        row = (version, self.buckets, tables)
         self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
 
 
@@ -126,9 +198,7 @@ def _users_of(frames: dict[str, DataFrame]) -> DataFrame:
     return out.filter(F.col("user_id").isNotNull()).distinct()
 
 
-def _days_of(df: DataFrame | None, ts: str) -> DataFrame | None:
-    if df is None:
-        return None
+def _days_of(df: DataFrame, ts: str) -> DataFrame:
     return df.select(F.to_date(ts).alias("activity_date")).filter(F.col("activity_date").isNotNull())
 
 
@@ -155,105 +225,80 @@ def fold_batch(
     batch = {name: new_rows[name] for name in LANDED if name in new_rows}
     for name, rows in batch.items():
         state.land(name, version, rows)
-    affected = _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint")
-    affected = affected.cache()
-    # At most as many numbers as there are buckets.
-    touched_buckets = [r.bucket for r in affected.select(state.bucket_of(F.col("user_id")).alias("bucket")).distinct().collect()]
-
-    # Recompute the affected users from all their landed rows.
-    landed = {
-        name: state.landed(name, touched_buckets).join(affected, on="user_id", how="left_semi")
-        for name in LANDED
-    }
-    # The affected users' rows are recomputed once and kept in memory for the
-    # several tables built from them in this batch (their size is the batch's
-    # reach, not the state's); lost blocks are recomputed from lineage.
-    cached: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        cached.append(df.cache())
-        return df
-
-    part = Clickstream.from_frames(
-        spark, restaurants=restaurants,
-        clean_users=keep(ingest.clean_users(landed["app_users"])),
-    )
-    part.use("clean_events", keep(ingest.clean_events(landed["app_events"], part.clean_users, restaurants)))
-    part.use("clean_orders", keep(ingest.clean_orders(landed["food_orders"], part.clean_users, restaurants)))
-    part.use("sessionized_events", keep(part.sessionized))
-
-    def merged(name: str, fresh: DataFrame) -> DataFrame:
-        old = state.table(name, touched_buckets)
-        if old is None:
-            return state.write(name, version, fresh, touched_buckets)
-        kept = old.join(affected, on="user_id", how="left_anti")
-        return state.write(name, version, kept.unionByName(fresh.select(*old.columns)), touched_buckets)
-
-    old_sessionized, old_users, old_orders = (
-        state.table(name, touched_buckets) for name in ("sessionized_events", "clean_users", "clean_orders"))
-
-    users = merged("clean_users", part.clean_users)
-    orders = merged("clean_orders", part.clean_orders)
-    sessionized = merged("sessionized_events", part.sessionized)
+    affected, touched_buckets = state.change(version, _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint"))
+
+    old_users, old_orders, old_sessionized = (
+        state.table(name, touched_buckets, affected) for name in ("clean_users", "clean_orders", "sessionized_events"))
+    old_daily = state.table("daily_activity") if previous and state.written_by("daily_activity", previous) else None
+
+    def merge(name: str, fresh: DataFrame) -> DataFrame:
+        return state.merge(name, version, fresh, affected, touched_buckets)
+
+    # Recompute the affected users from all their landed rows. Events and orders of
+    # others go when they are matched with the affected users' profiles. Each table is
+    # read back from what was written, so that no later one computes it again.
+    landed = {name: state.landed(name, touched_buckets) for name in LANDED}
+    if "app_users" in batch or old_users is None:
+        users = ingest.clean_users(landed["app_users"].join(affected, on="user_id", how="left_semi"))
+    else:
+        users = old_users  # no profile has landed
+    part = Clickstream.from_frames(spark, restaurants=restaurants, clean_users=merge("clean_users", users))
+    part.use("clean_orders", merge("clean_orders", ingest.clean_orders(landed["food_orders"], part.clean_users, restaurants)))
+    # Events are cut into sessions in two passes; lost blocks are recomputed from lineage.
+    events = ingest.clean_events(landed["app_events"], part.clean_users, restaurants).select(
+        "event_id", "user_id", "event_type", "event_datetime").cache()
+    part.use("clean_events", events)
+    part.use("sessionized_events", merge("sessionized_events", part.sessionized))
+    events.unpersist()
     if "user_first_stages" in outputs:
-        stages = funnel.user_first_stages(
-            part.clean_users, part.first_stage_times, funnel.first_successful_order(part.clean_orders)
-        )
-        merged("user_first_stages", stages)
+        merge("user_first_stages", funnel.user_first_stages(
+            part.clean_users, funnel.first_stage_times(part.sessionized), funnel.first_successful_order(part.clean_orders)))
     if "session_summary" in outputs:
-        merged("session_summary", sessions.session_summary(part.sessionized))
-    if not {"daily_activity", "daily_kpis", "anomaly_alerts"} & set(outputs):
-        state.record(version)
-        for df in cached + [affected]:
-            df.unpersist()
-        return version
-
-    # Days touched by the affected users, before and after the batch.
-    def touched(frames: list[tuple[DataFrame | None, str]]) -> DataFrame:
-        days = None
-        for df, ts in frames:
-            if df is None:
-                continue
-            d = _days_of(df.join(affected, on="user_id", how="left_semi"), ts)
-            days = d if days is None else days.unionByName(d)
-        return days.distinct()
-
-    signup_ts = "signup_datetime"
-    event_days = touched([(old_sessionized, "event_datetime"), (sessionized, "event_datetime")])
-    kpi_days = touched([
-        (old_sessionized, "event_datetime"), (sessionized, "event_datetime"),
-        (_signup_ts(old_users), signup_ts), (_signup_ts(users), signup_ts),
-        (old_orders, "order_datetime"), (orders, "order_datetime"),
-    ])
-    event_days = event_days.cache()
-    kpi_days = kpi_days.cache()
-
-    def on_days(df: DataFrame, day) -> DataFrame:
-        return df.join(kpi_days, day == kpi_days.activity_date, "left_semi")
-
-    fresh_daily = metrics.daily_activity(
-        sessionized.join(event_days, F.to_date("event_datetime") == event_days.activity_date, "left_semi")
-    )
-    if "daily_activity" in outputs or "anomaly_alerts" in outputs:
-        daily = _merge_days(state, "daily_activity", version, event_days, fresh_daily)
+        merge("session_summary", sessions.session_summary(part.sessionized))
+
+    if {"daily_activity", "anomaly_alerts"} & set(outputs):
+        if old_daily is None or old_sessionized is None:
+            fresh_daily = metrics.daily_activity(state.table("sessionized_events"))
+        else:
+            fresh_daily = _changed_days(old_daily, metrics.daily_activity(old_sessionized), metrics.daily_activity(part.sessionized))
+        daily = state.write("daily_activity", version, fresh_daily)
         if "anomaly_alerts" in outputs:
             # Baselines reach seven rows back, so alerts are rederived from the whole
             # day table (one row per day) on every batch; late rows can add or withdraw them.
             flags = metrics.daily_anomaly_flags(metrics.daily_baselines(daily))
             state.write("anomaly_alerts", version, metrics.anomaly_alerts(flags))
-    fresh_kpis = metrics.daily_kpis(
-        on_days(users, F.coalesce(F.to_date("signup_datetime"), F.col("signup_date"))),
-        on_days(sessionized, F.to_date("event_datetime")),
-        on_days(orders, F.to_date("order_datetime")),
-    )
+
     if "daily_kpis" in outputs:
+        # Days touched by the affected users, before and after the batch.
+        touched = [
+            (old_sessionized, "event_datetime"), (part.sessionized, "event_datetime"),
+            (_signup_ts(old_users), "signup_datetime"), (_signup_ts(part.clean_users), "signup_datetime"),
+            (old_orders, "order_datetime"), (part.clean_orders, "order_datetime"),
+        ]
+        kpi_days = reduce(DataFrame.unionByName, [_days_of(df, ts) for df, ts in touched if df is not None]).distinct().cache()
+
+        def on_days(name: str, day: Column) -> DataFrame:
+            return state.table(name).join(kpi_days, day == kpi_days.activity_date, "left_semi")
+
+        fresh_kpis = metrics.daily_kpis(
+            on_days("clean_users", F.coalesce(F.to_date("signup_datetime"), F.col("signup_date"))),
+            on_days("sessionized_events", F.to_date("event_datetime")),
+            on_days("clean_orders", F.to_date("order_datetime")),
+        )
         _merge_days(state, "daily_kpis", version, kpi_days, fresh_kpis)
-    for df in cached + [event_days, kpi_days, affected]:
-        df.unpersist()
+        kpi_days.unpersist()
     state.record(version)
     return version
 
 
+def _changed_days(daily: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Day totals after some users counted for ``before`` and now count for ``after``; days without events go."""
+    counts = [c for c in daily.columns if c != "activity_date"]
+    less = before.select("activity_date", *[(-F.col(c)).alias(c) for c in counts])
+    sums = daily.unionByName(less).unionByName(after).groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in counts])
+    return sums.filter("total_events > 0").select(*daily.columns)
+
+
 def _signup_ts(users: DataFrame | None) -> DataFrame | None:
     """Users with the timestamp whose date is their signup day."""
     if users is None:

@@ -9,7 +9,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from plateflow.operators import ingest, sessions
+from plateflow.operators import ingest, metrics, sessions
+from plateflow.plans import incremental
 from plateflow.plans.incremental import StateFolder, fold_batch
 from plateflow.sources.schemas import APP_EVENTS, APP_USERS, RESTAURANTS
 from plateflow.sources.store import list_names
@@ -83,3 +84,28 @@ def test_a_late_row_withdraws_an_alert(spark, tmp_path):
     assert [r.activity_date for r in state.table("anomaly_alerts").collect()] == [day[2]]
     fold_batch(state, "2", {"app_events": spark.createDataFrame(rows("late", day[2], 3), APP_EVENTS)}, restaurants, ("anomaly_alerts",))
     assert state.table("anomaly_alerts").count() == 0
+
+
+def test_a_batch_stores_its_own_users_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
+    users, restaurants, events = _rows(spark)
+    state = StateFolder(spark, str(tmp_path / "state"), buckets=1)
+    outputs = ("session_summary", "daily_activity")
+    fold_batch(state, "1", {"app_users": users, "app_events": events}, restaurants, outputs)
+    landed = events
+    for version, user in (("2", 1), ("3", 2), ("4", 1)):
+        # An earlier copy of the user's first event without a time takes it out of its session and day.
+        late = events.filter(f"user_id = {user}").orderBy("event_id").limit(1).withColumn("event_id", F.lit(f"late{version}"))
+        gone = events.filter(f"event_id = 'e{int(version)}'").withColumn("event_time", F.lit(None).cast("string")).withColumn(
+            "loaded_at", F.lit(dt.datetime(2025, 3, 1)))
+        batch = late.unionByName(gone.filter(f"user_id = {user}"))
+        landed = landed.unionByName(batch)
+        fold_batch(StateFolder(spark, state.folder), version, {"app_events": batch}, restaurants, outputs)
+        stored = spark.read.parquet(f"{state.folder}/session_summary/v={version}").select("user_id").distinct().collect()
+        # With the third version, the bucket is in two parts and is written anew.
+        assert sorted(r.user_id for r in stored) == ([1, 2] if version == "3" else [user])
+        timed = ingest.clean_events(landed, ingest.clean_users(users), restaurants).filter("event_datetime is not null")
+        for name, want in (("session_summary", sessions.session_summary(sessions.sessionize(timed))),
+                           ("daily_activity", metrics.daily_activity(timed))):
+            got = current_table(spark, state.folder, name)
+            assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
