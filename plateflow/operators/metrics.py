@@ -79,13 +79,16 @@ def activity_chunks(
     )
 
 
-def daily_activity(timed_events: DataFrame, stages: dict[str, tuple[str, ...]] = STAGE_EVENT_COUNTS) -> DataFrame:
+def daily_activity(
+    timed_events: DataFrame, stages: dict[str, tuple[str, ...]] = STAGE_EVENT_COUNTS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Per activity day: events, active users, sessions and events of the four pre-payment stages.
 
-    A session that crosses midnight counts on both days.
+    A session that crosses midnight counts on both days. With ``user_id`` in ``keep``, each user's days are counted apart.
     """
     names = ["total_events", "active_users", "sessions", *stages]
-    return activity_chunks(timed_events, stages).groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in names])
+    chunks = activity_chunks(timed_events, stages, keep=keep)
+    return chunks.groupBy(*keep, "activity_date").agg(*[F.sum(c).alias(c) for c in names])
 
 
 def day_totals(timed_events: DataFrame) -> DataFrame:

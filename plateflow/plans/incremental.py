@@ -6,7 +6,8 @@ The users those rows touch are the only ones whose clean rows, sessions and
 first stages can change, so only they are recomputed, from all their landed
 rows (a late event can merge or split sessions anywhere in a user's history).
 Daily activity is a sum over users: it changes by what the recomputed users
-count for now, less what they counted for before. Daily KPIs are recomputed for
+count for now, less what they counted for before. What each user counts for on each
+day is kept in ``user_activity``, so that no earlier event is read for it. Daily KPIs are recomputed for
 every day these users touch, before or after the change. Both cover days reached by late rows.
 
 Tables keyed by user are cut into buckets of users. A batch writes only the rows of the
@@ -158,6 +159,12 @@ class StateFolder:
         rows = rows.select(*fresh.columns)
         return rows.join(users, on="user_id", how="left_semi") if crowded else rows
 
+    def rebuild(self, name: str, version: str, df: DataFrame) -> DataFrame:
+        """Write a table that is kept by user anew for all users; returns it."""
+        every = list(range(self.buckets))
+        self._write(name, version, df, every, every)
+        return self.table(name)
+
     def write(self, name: str, version: str, df: DataFrame) -> DataFrame:
         """Write a small table, which isn't kept by user, anew; returns it."""
         self._write(name, version, df, None, [0])
@@ -227,8 +234,9 @@ def fold_batch(
         state.land(name, version, rows)
     affected, touched_buckets = state.change(version, _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint"))
 
-    old_users, old_orders, old_sessionized = (
-        state.table(name, touched_buckets, affected) for name in ("clean_users", "clean_orders", "sessionized_events"))
+    old_users, old_orders, old_sessionized, old_days = (
+        state.table(name, touched_buckets, affected)
+        for name in ("clean_users", "clean_orders", "sessionized_events", "user_activity"))
     old_daily = state.table("daily_activity") if previous and state.written_by("daily_activity", previous) else None
 
     def merge(name: str, fresh: DataFrame) -> DataFrame:
@@ -244,12 +252,11 @@ def fold_batch(
         users = old_users  # no profile has landed
     part = Clickstream.from_frames(spark, restaurants=restaurants, clean_users=merge("clean_users", users))
     part.use("clean_orders", merge("clean_orders", ingest.clean_orders(landed["food_orders"], part.clean_users, restaurants)))
-    # Events are cut into sessions in two passes; lost blocks are recomputed from lineage.
+    # Events are cut into sessions in two passes, and counted by day; lost blocks are recomputed from lineage.
     events = ingest.clean_events(landed["app_events"], part.clean_users, restaurants).select(
         "event_id", "user_id", "event_type", "event_datetime").cache()
     part.use("clean_events", events)
     part.use("sessionized_events", merge("sessionized_events", part.sessionized))
-    events.unpersist()
     if "user_first_stages" in outputs:
         merge("user_first_stages", funnel.user_first_stages(
             part.clean_users, funnel.first_stage_times(part.sessionized), funnel.first_successful_order(part.clean_orders)))
@@ -257,16 +264,19 @@ def fold_batch(
         merge("session_summary", sessions.session_summary(part.sessionized))
 
     if {"daily_activity", "anomaly_alerts"} & set(outputs):
-        if old_daily is None or old_sessionized is None:
-            fresh_daily = metrics.daily_activity(state.table("sessionized_events"))
+        if old_daily is None or old_days is None:
+            every_event = state.table("sessionized_events")
+            counted = state.rebuild("user_activity", version, metrics.daily_activity(every_event, keep=("user_id",))).drop("user_id")
         else:
-            fresh_daily = _changed_days(old_daily, metrics.daily_activity(old_sessionized), metrics.daily_activity(part.sessionized))
-        daily = state.write("daily_activity", version, fresh_daily)
+            days = merge("user_activity", metrics.daily_activity(part.timed_events, keep=("user_id",)))
+            counted = _changed_days(old_daily, old_days, days)
+        daily = state.write("daily_activity", version, _day_sums(counted))
         if "anomaly_alerts" in outputs:
             # Baselines reach seven rows back, so alerts are rederived from the whole
             # day table (one row per day) on every batch; late rows can add or withdraw them.
             flags = metrics.daily_anomaly_flags(metrics.daily_baselines(daily))
             state.write("anomaly_alerts", version, metrics.anomaly_alerts(flags))
+    events.unpersist()
 
     if "daily_kpis" in outputs:
         # Days touched by the affected users, before and after the batch.
@@ -292,11 +302,16 @@ def fold_batch(
 
 
 def _changed_days(daily: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Day totals after some users counted for ``before`` and now count for ``after``; days without events go."""
-    counts = [c for c in daily.columns if c != "activity_date"]
-    less = before.select("activity_date", *[(-F.col(c)).alias(c) for c in counts])
-    sums = daily.unionByName(less).unionByName(after).groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in counts])
-    return sums.filter("total_events > 0").select(*daily.columns)
+    """Counts that add up to the day totals after some users counted for ``before`` and now count for ``after``."""
+    less = before.select("activity_date", *[(-F.col(c)).alias(c) for c in daily.columns if c != "activity_date"])
+    return daily.unionByName(less).unionByName(after.select(*daily.columns))
+
+
+def _day_sums(counted: DataFrame) -> DataFrame:
+    """Totals by day; days without events go."""
+    counts = [c for c in counted.columns if c != "activity_date"]
+    sums = counted.groupBy("activity_date").agg(*[F.sum(c).alias(c) for c in counts])
+    return sums.filter("total_events > 0").select(*counted.columns)
 
 
 def _signup_ts(users: DataFrame | None) -> DataFrame | None:

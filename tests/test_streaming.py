@@ -109,3 +109,24 @@ def test_a_batch_stores_its_own_users_only(spark, tmp_path, monkeypatch):
                            ("daily_activity", metrics.daily_activity(timed))):
             got = current_table(spark, state.folder, name)
             assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_day_totals_follow_without_reading_earlier_events(spark, tmp_path, monkeypatch):
+    users, restaurants, events = _rows(spark)
+    state, read, count = StateFolder(spark, str(tmp_path / "state")), [], metrics.daily_activity
+
+    def counted(timed_events, *args, **kwargs):
+        read.append(any("sessionized_events" in file for file in timed_events.inputFiles()))
+        return count(timed_events, *args, **kwargs)
+
+    monkeypatch.setattr(metrics, "daily_activity", counted)
+    landed = events.limit(0)
+    # The third batch doesn't keep day totals, so the fourth counts all events again.
+    for version, output in (("1", "daily_activity"), ("2", "daily_activity"), ("3", "session_summary"), ("4", "daily_activity")):
+        batch = events if version == "1" else events.filter("event_id = 'e4'").withColumn("event_id", F.lit(f"late{version}"))
+        landed = landed.unionByName(batch)
+        fold_batch(state, version, {"app_events": batch} | ({"app_users": users} if version == "1" else {}), restaurants, (output,))
+    assert read == [True, False, True]
+    timed = ingest.clean_events(landed, ingest.clean_users(users), restaurants).filter("event_datetime is not null")
+    got = current_table(spark, state.folder, "daily_activity")
+    assert sorted(got.collect()) == sorted(count(timed).select(*got.columns).collect())
