streaming_first_stages: find a delivery's users in its landed rows

Symptom: A delivery that carries users, events and orders was read six times: once per table to land it, and once more per table to list the users it touches.
Evidence: Over 270,685 delivered rows, 1,624,110 rows with all columns were read from the deliveries.
Fix: The users are listed from the files just landed, of which only the ids are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2847 -> 2732 s, shuffle 9.11 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 26.93 -> 23.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10996 -> 8030 s, shuffle 56.20 -> 56.21 GB, spill 0.00 -> 0.00 GB, read 159.19 -> 136.95 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 727 -> 727 MB; with hot keys, at 1 GB of input CPU 3451 -> 2872 s, shuffle 10.93 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 24.82 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 322 -> 322 MB.

@@ -184,11 +184,12 @@ class StateFolder:
             versions[b] = max((v for v, filled in parts[b] if filled), default="")
         self._tables[name] = (df.schema.json(), versions)
 
-    def land(self, name: str, batch: str, rows: DataFrame) -> None:
-        """Stores a batch of raw rows; rewriting the same batch replaces it."""
+    def land(self, name: str, batch: str, rows: DataFrame) -> DataFrame:
+        """Stores a batch of raw rows and returns them as stored; rewriting the same batch replaces it."""
         path = join_path(self.folder, "landed", name, f"batch={batch}")
         rows.select(*SCHEMAS[name].fieldNames(), self.bucket_of(F.col("user_id")).alias("bucket")).write.mode(
             "overwrite").partitionBy("bucket").parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def record(self, version: str) -> None:
         """Make the tables as written so far the current ones."""
@@ -229,9 +230,8 @@ def fold_batch(
     if previous is not None and version <= previous:
         # Already folded in: a repeated batch changes nothing.
         return previous
-    batch = {name: new_rows[name] for name in LANDED if name in new_rows}
-    for name, rows in batch.items():
-        state.land(name, version, rows)
+    # The batch's users are found in the landed files, of which only the ids are read, not by computing the rows again.
+    batch = {name: state.land(name, version, new_rows[name]) for name in LANDED if name in new_rows}
     affected, touched_buckets = state.change(version, _users_of(batch) if batch else spark.createDataFrame([], "user_id bigint"))
 
     old_users, old_orders, old_sessionized, old_days = (

@@ -9,10 +9,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from plateflow.operators import ingest, metrics, sessions
+from plateflow.operators import funnel, ingest, metrics, sessions
 from plateflow.plans import incremental
 from plateflow.plans.incremental import StateFolder, fold_batch
-from plateflow.sources.schemas import APP_EVENTS, APP_USERS, RESTAURANTS
+from plateflow.sources.schemas import APP_EVENTS, APP_USERS, FOOD_ORDERS, RESTAURANTS
 from plateflow.sources.store import list_names
 from plateflow.streaming.fold import current_table, start_fold
 
@@ -130,3 +130,35 @@ def test_day_totals_follow_without_reading_earlier_events(spark, tmp_path, monke
     timed = ingest.clean_events(landed, ingest.clean_users(users), restaurants).filter("event_datetime is not null")
     got = current_table(spark, state.folder, "daily_activity")
     assert sorted(got.collect()) == sorted(count(timed).select(*got.columns).collect())
+
+
+def test_users_of_a_delivery_are_found_in_its_landed_rows(spark, tmp_path, monkeypatch):
+    users, restaurants, events = _rows(spark)
+    at = dt.datetime(2025, 3, 12)
+    orders = spark.createDataFrame(
+        [(i, user, at.date(), clock, 5, None, "card", 1, 30, 1, at + dt.timedelta(hours=late))
+         for i, user, clock, late in ((1, 2, "10:00:00", 0), (1, 2, "09:00:00", 1), (2, None, "08:00:00", 0), (3, 1, None, 0))],
+        FOOD_ORDERS)
+    nobody = events.limit(1).withColumns({"event_id": F.lit("n"), "user_id": F.lit(None).cast("bigint")})
+    tables = {"app_users": users, "app_events": events.unionByName(nobody), "food_orders": orders}
+    users_of, searched = incremental._users_of, []
+
+    def searching(frames):
+        searched.extend(all("/landed/" in file for file in df.inputFiles()) and bool(df.inputFiles()) for df in frames.values())
+        return users_of(frames)
+
+    monkeypatch.setattr(incremental, "_users_of", searching)
+    landing, state = str(tmp_path / "in"), str(tmp_path / "state")
+    delivery = None
+    for name, df in tables.items():
+        rows = df.withColumn("table_name", F.lit(name))
+        delivery = rows if delivery is None else delivery.unionByName(rows, allowMissingColumns=True)
+    delivery.coalesce(1).write.parquet(landing)
+    start_fold(spark, spark.readStream.schema(delivery.schema).parquet(landing), restaurants, state, str(tmp_path / "cp"),
+               ("user_first_stages",), table_column="table_name").awaitTermination()
+    assert searched == [True] * 3
+    cu = ingest.clean_users(users)
+    timed = ingest.clean_events(events, cu, restaurants).filter("event_datetime is not null")
+    want = funnel.user_first_stages(cu, funnel.first_stage_times(timed), funnel.first_successful_order(ingest.clean_orders(orders, cu, restaurants)))
+    got = current_table(spark, state, "user_first_stages")
+    assert got.count() == 2 and sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
